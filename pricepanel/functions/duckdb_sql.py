@@ -102,3 +102,28 @@ FROM lagged
 def over_features(body: str) -> str:
     """A full statement: `body` may read the feature table as `features`."""
     return f"WITH features AS ({FEATURES})\n{body}"
+
+
+def comoments(x: str, y: str) -> str:
+    """Exact decimal co-moment sums over complete pairs, as columns _n, _sx, _sy, _sxx, _syy, _sxy."""
+    dx = f"CASE WHEN {x} IS NOT NULL AND {y} IS NOT NULL THEN CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,2)) END"
+    dy = f"CASE WHEN {x} IS NOT NULL AND {y} IS NOT NULL THEN CAST(CAST({y} AS VARCHAR) AS DECIMAL(38,2)) END"
+    return (
+        f"count({dx}) AS _n, sum({dx}) AS _sx, sum({dy}) AS _sy, sum(({dx}) * ({dx})) AS _sxx, "
+        f"sum(({dy}) * ({dy})) AS _syy, sum(({dx}) * ({dy})) AS _sxy"
+    )
+
+
+def centred(a: str, b: str, ab: str) -> str:
+    return f"CAST(CAST(_n AS DECIMAL(38,0)) * {ab} - {a} * {b} AS DOUBLE)"
+
+
+COVARIANCE = f"CASE WHEN _n >= 2 THEN {centred('_sx', '_sy', '_sxy')} / (CAST(_n AS DOUBLE) * CAST(_n - 1 AS DOUBLE)) END"
+SLOPE = (
+    f"CASE WHEN _n >= 2 AND {centred('_sx', '_sx', '_sxx')} > 0 "
+    f"THEN {centred('_sx', '_sy', '_sxy')} / {centred('_sx', '_sx', '_sxx')} END"
+)
+CORRELATION = (
+    f"CASE WHEN _n >= 2 AND {centred('_sx', '_sx', '_sxx')} > 0 AND {centred('_sy', '_sy', '_syy')} > 0 "
+    f"THEN {centred('_sx', '_sy', '_sxy')} / sqrt({centred('_sx', '_sx', '_sxx')} * {centred('_sy', '_sy', '_syy')}) END"
+)

@@ -65,3 +65,45 @@ def slope(y: Column | str, x: Column | str) -> Column:
     yc, xc = col_of(y), col_of(x)
     sxx = F.regr_sxx(yc, xc)
     return F.when(F.regr_count(yc, xc) >= 2, F.try_divide(F.regr_sxy(yc, xc), F.when(sxx > 0, sxx)))
+
+
+def exact_comoments(x: Column | str, y: Column | str) -> list[Column]:
+    """Exact sums over the rows where both 2-place columns are non-NULL, as aggregate columns
+    named _n, _sx, _sy, _sxx, _syy, _sxy (decimals; NULL on decimal overflow, never an error)."""
+    xc, yc = col_of(x), col_of(y)
+    both = xc.isNotNull() & yc.isNotNull()
+    dx = F.when(both, xc.cast("decimal(38,2)"))
+    dy = F.when(both, yc.cast("decimal(38,2)"))
+    return [
+        F.count(dx).alias("_n"),
+        F.try_sum(dx).alias("_sx"),
+        F.try_sum(dy).alias("_sy"),
+        F.try_sum(F.try_multiply(dx, dx)).alias("_sxx"),
+        F.try_sum(F.try_multiply(dy, dy)).alias("_syy"),
+        F.try_sum(F.try_multiply(dx, dy)).alias("_sxy"),
+    ]
+
+
+def _centred(n: str, sa: str, sb: str, sab: str) -> Column:
+    """n * sab - sa * sb, exact in decimal, as a double (NULL on overflow)."""
+    nd = F.col(n).cast("decimal(20,0)")
+    return F.try_subtract(F.try_multiply(nd, F.col(sab)), F.try_multiply(F.col(sa), F.col(sb))).cast("double")
+
+
+def comoment_stats() -> dict[str, Column]:
+    """covariance, slope (y on x) and correlation from the columns of exact_comoments.
+
+    The centred sums are exact, so results do not depend on how the rows were partitioned.
+    covariance is NULL below two pairs; slope and correlation also when a side is constant.
+    """
+    n = F.col("_n")
+    cxy = _centred("_n", "_sx", "_sy", "_sxy")
+    cxx = _centred("_n", "_sx", "_sx", "_sxx")
+    cyy = _centred("_n", "_sy", "_sy", "_syy")
+    two = n >= 2
+    denom = F.sqrt(cxx * cyy)
+    return {
+        "covariance": F.when(two, cxy / (n.cast("double") * (n - 1).cast("double"))),
+        "slope": F.when(two & (cxx > 0), cxy / cxx),
+        "correlation": F.when(two & (cxx > 0) & (cyy > 0), cxy / denom),
+    }

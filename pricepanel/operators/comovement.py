@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions import duckdb_sql as dsql
-from pricepanel.functions.stats import mean_2dp, pearson, slope
+from pricepanel.functions.stats import comoment_stats, exact_comoments, mean_2dp
 from pricepanel.operators.features import KEY, SERIES, series_window
 from pricepanel.session import reliable_checkpoint
 
@@ -80,46 +80,42 @@ BENCHMARK_COMOVEMENT_SQL = dsql.over_features(
 )
 
 
+def _comoments(aligned: DataFrame) -> DataFrame:
+    """Exact co-moment sums of (benchmark return, return) per series."""
+    return aligned.groupBy(*SERIES).agg(*exact_comoments("benchmark_return_pct", "return_pct"))
+
+
 def benchmark_beta(aligned: DataFrame) -> DataFrame:
     """Per series: complete pairs and the regression slope on the benchmark's return (4 places)."""
-    r, b = F.col("return_pct"), F.col("benchmark_return_pct")
-    return aligned.groupBy(*SERIES).agg(
-        F.regr_count(r, b).alias("pairs"), F.round(slope(r, b), 4).alias("beta")
-    )
+    st = comoment_stats()
+    return _comoments(aligned).select(*SERIES, F.col("_n").alias("pairs"), F.round(st["slope"], 4).alias("beta"))
 
 
 BENCHMARK_BETA_SQL = dsql.over_features(
     ALIGNED_SQL
-    + "SELECT feed_id, asset, regr_count(return_pct, benchmark_return_pct) AS pairs, "
-    + dsql.rnd(
-        "CASE WHEN regr_count(return_pct, benchmark_return_pct) >= 2 "
-        "AND regr_sxx(return_pct, benchmark_return_pct) > 0 THEN "
-        "regr_sxy(return_pct, benchmark_return_pct) / regr_sxx(return_pct, benchmark_return_pct) END", 4)
-    + " AS beta FROM aligned GROUP BY feed_id, asset"
+    + ", m AS (SELECT feed_id, asset, " + dsql.comoments("benchmark_return_pct", "return_pct")
+    + " FROM aligned GROUP BY feed_id, asset) "
+    + "SELECT feed_id, asset, _n AS pairs, " + dsql.rnd(dsql.SLOPE, 4) + " AS beta FROM m"
 )
 
 
 def benchmark_correlation(aligned: DataFrame) -> DataFrame:
     """Per series: complete pairs, sample covariance and Pearson correlation (4 places)."""
-    r, b = F.col("return_pct"), F.col("benchmark_return_pct")
-    return aligned.groupBy(*SERIES).agg(
-        F.regr_count(r, b).alias("pairs"),
-        F.round(F.when(F.regr_count(r, b) >= 2, F.try_divide(F.regr_sxy(r, b), F.regr_count(r, b) - 1)), 4).alias(
-            "covariance"
-        ),
-        F.round(pearson(r, b), 4).alias("correlation"),
+    st = comoment_stats()
+    return _comoments(aligned).select(
+        *SERIES,
+        F.col("_n").alias("pairs"),
+        F.round(st["covariance"], 4).alias("covariance"),
+        F.round(st["correlation"], 4).alias("correlation"),
     )
 
 
 BENCHMARK_CORRELATION_SQL = dsql.over_features(
     ALIGNED_SQL
-    + "SELECT feed_id, asset, regr_count(return_pct, benchmark_return_pct) AS pairs, "
-    + dsql.rnd(
-        "CASE WHEN regr_count(return_pct, benchmark_return_pct) >= 2 THEN "
-        "covar_samp(return_pct, benchmark_return_pct) END", 4)
-    + " AS covariance, "
-    + dsql.rnd(dsql.corr("benchmark_return_pct", "return_pct"), 4)
-    + " AS correlation FROM aligned GROUP BY feed_id, asset"
+    + ", m AS (SELECT feed_id, asset, " + dsql.comoments("benchmark_return_pct", "return_pct")
+    + " FROM aligned GROUP BY feed_id, asset) "
+    + "SELECT feed_id, asset, _n AS pairs, " + dsql.rnd(dsql.COVARIANCE, 4) + " AS covariance, "
+    + dsql.rnd(dsql.CORRELATION, 4) + " AS correlation FROM m"
 )
 
 
