@@ -21,8 +21,15 @@ def mean2(expr: str) -> str:
     return rnd(mean(expr), 2)
 
 
+def std(expr: str) -> str:
+    """Sample standard deviation of a 2-place column from exact DECIMAL sums."""
+    d = f"CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,2))"
+    num = f"CAST(CAST(count({expr}) AS DECIMAL(38,0)) * sum({d} * {d}) - sum({d}) * sum({d}) AS DOUBLE)"
+    return f"CASE WHEN count({expr}) >= 2 THEN sqrt({num} / (CAST(count({expr}) AS DOUBLE) * CAST(count({expr}) - 1 AS DOUBLE))) END"
+
+
 def std2(expr: str) -> str:
-    return rnd(f"stddev_samp({expr})", 2)
+    return rnd(std(expr), 2)
 
 
 def pct(new: str, base: str, places: int = 2) -> str:

@@ -24,9 +24,25 @@ def mean_2dp(r: Column | str) -> Column:
     return F.round(exact_mean(r), 2)
 
 
+def exact_stddev(r: Column | str) -> Column:
+    """Sample standard deviation of a 2-place column from exact decimal sums; NULL below two values.
+
+    n * sum(x^2) - sum(x)^2 is exact, so the result does not depend on partitioning. Should the
+    decimal sums overflow (values beyond 1e16), Spark's floating-point stddev_samp is used instead.
+    """
+    c = col_of(r)
+    d = c.cast("decimal(38,2)")
+    n = F.count(c)
+    sq = F.try_sum(F.try_multiply(d, d))
+    s = F.try_sum(d)
+    num = F.try_subtract(F.try_multiply(n.cast("decimal(20,0)"), sq), F.try_multiply(s, s)).cast("double")
+    exact = F.sqrt(num / (n.cast("double") * (n - 1).cast("double")))
+    return F.when(n >= 2, F.coalesce(exact, F.stddev_samp(c)))
+
+
 def stddev_2dp(r: Column | str) -> Column:
     """Sample standard deviation of the non-NULL values, 2 places; NULL below two values."""
-    return F.round(F.stddev_samp(col_of(r)), 2)
+    return F.round(exact_stddev(r), 2)
 
 
 def return_profile(r: Column | str = "return_pct", with_count: bool = True) -> list[Column]:
