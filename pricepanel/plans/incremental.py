@@ -24,15 +24,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.operators.features import FEATURE_COLUMNS, KEY, LINE_FIELDS, SERIES, add_features, latest_line_per_day
+from pricepanel.operators.volatility import rolling_stddev
 from pricepanel.session import reliable_checkpoint
 from pricepanel.sources.published import FEATURE_SCHEMA
 from pricepanel.sources.tables import drop_incomplete
 from pricepanel.sources.versioned import VersionedTable
 
 STORE_SCHEMA = (
-    FEATURE_SCHEMA.replace(", year int, month int", "") + ", arrived_at timestamp, line_no long"
+    FEATURE_SCHEMA.replace(", year int, month int", "")
+    + ", rolling_volatility_pct double, arrived_at timestamp, line_no long"
 )
-STORE_COLUMNS = [c for c in FEATURE_COLUMNS if c not in ("year", "month")] + ["arrived_at", "line_no", "year", "month"]
+STORE_COLUMNS = [c for c in FEATURE_COLUMNS if c not in ("year", "month")] + [
+    "rolling_volatility_pct", "arrived_at", "line_no", "year", "month"
+]
+ROLLING_WINDOW = 30
 
 
 def feature_store(spark: SparkSession, path: str) -> VersionedTable:
@@ -41,7 +46,9 @@ def feature_store(spark: SparkSession, path: str) -> VersionedTable:
 
 def _features_with_lineage(winners: DataFrame) -> DataFrame:
     """Feature rows of one-line-per-day winners, keeping arrived_at and line_no of each winner."""
-    feats = add_features(winners)
+    feats = add_features(winners).withColumn(
+        "rolling_volatility_pct", rolling_stddev("return_pct", ROLLING_WINDOW)
+    )
     lineage = winners.select(*KEY, "arrived_at", "line_no")
     return feats.join(lineage, KEY).select(*STORE_COLUMNS)
 
@@ -83,6 +90,11 @@ def merge_lines(table: VersionedTable, typed: DataFrame, version: int) -> list[t
     return months
 
 
+def months_of_version(table: VersionedTable, version: int) -> list[tuple[int, int]]:
+    """(year, month) partitions that `version` rewrote, from the table's folder listing."""
+    return sorted((int(k[0]), int(k[1])) for k, vs in table.partition_versions().items() if any(v == version for v, _ in vs))
+
+
 def read_store_features(table: VersionedTable) -> DataFrame:
     """The maintained feature table with the published columns."""
     return table.read().select(*FEATURE_COLUMNS)

@@ -19,9 +19,14 @@ def source_file_status(manifest: DataFrame, files: DataFrame, lines: DataFrame)
     A listed name matches a stored file of the same feed whose last path segment equals it
     exactly. 'missing' without a match, 'empty' when the file has no data lines, else 'loaded'.
     """
+    return status_from_counts(manifest, files, _line_counts(lines))
+
+
+def status_from_counts(manifest: DataFrame, files: DataFrame, counts: DataFrame) -> DataFrame:
+    """source_file_status from per-path line counts (path, line_count)."""
     listed = manifest.select("feed_id", "file_name").distinct()
     stored = files.select("feed_id", "path", file_name_of("path").alias("file_name"))
-    matched = listed.join(stored, ["feed_id", "file_name"], "left").join(_line_counts(lines), "path", "left")
+    matched = listed.join(stored, ["feed_id", "file_name"], "left").join(counts, "path", "left")
     n = F.coalesce(F.col("line_count"), F.lit(0)).cast("long")
     status = F.when(F.col("path").isNull(), "missing").when(n == 0, "empty").otherwise("loaded")
     return matched.select("feed_id", "file_name", status.alias("status"), n.alias("line_count"))

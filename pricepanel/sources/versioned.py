@@ -44,7 +44,7 @@ class VersionedTable:
         fs, p = self._fs(f"{self.path}/{COMMITS}/{version}")
         fs.create(p, True).close()
 
-    def _partition_dirs(self) -> dict[tuple, list[tuple[int, str]]]:
+    def partition_versions(self) -> dict[tuple, list[tuple[int, str]]]:
         """{partition values: [(version, folder)]} from one recursive listing of the table."""
         fs, root = self._fs(self.path)
         out: dict[tuple, list[tuple[int, str]]] = {}
@@ -71,7 +71,7 @@ class VersionedTable:
     def current_dirs(self, max_version: int | None = None) -> list[str]:
         committed = set(self.committed_versions())
         dirs = []
-        for _, versions in self._partition_dirs().items():
+        for _, versions in self.partition_versions().items():
             ok = [(v, d) for v, d in versions if v in committed and (max_version is None or v <= max_version)]
             if ok:
                 dirs.append(max(ok)[1])
