@@ -6,11 +6,16 @@ These are the entry points a scheduler or notebook calls; every one takes (spark
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricepanel.operators import comovement, features as feat, quality, seasonality, summary, volatility
+from pricepanel.operators import comovement, features as feat, learning, quality, seasonality, summary, volatility
 from pricepanel.operators.comovement import DEFAULT_BENCHMARK
-from pricepanel.sources import tables
+from pricepanel.plans import incremental
+from pricepanel.session import scratch_path
+from pricepanel.sources import manifest, price_csv, published, tables
 
 
 def load_features(spark: SparkSession, root: str) -> DataFrame:
@@ -80,8 +85,6 @@ def quarantine_invalid_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def union_panels(spark: SparkSession, root: str) -> DataFrame:
     """Dollar-quoted lines as one panel, the rest as another with an extra column, stacked by name."""
-    from pyspark.sql import functions as F
-
     lines = tables.read_table(spark, root, "price_lines")
     files = tables.read_table(spark, root, "price_files").select("path", "feed_id")
     feeds = tables.read_table(spark, root, "feeds").select("feed_id", "quote_currency")
@@ -295,3 +298,63 @@ def cross_feed_close_dispersion(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_active_assets(spark: SparkSession, root: str) -> DataFrame:
     return quality.approx_daily_active_assets(load_features(spark, root))
+
+
+# Files, manifest and the published table
+
+
+def source_file_status(spark: SparkSession, root: str) -> DataFrame:
+    return manifest.source_file_status(
+        tables.read_table(spark, root, "manifest_entries"),
+        tables.read_table(spark, root, "price_files"),
+        tables.read_table(spark, root, "price_lines"),
+    )
+
+
+def manifest_coverage_by_feed(spark: SparkSession, root: str) -> DataFrame:
+    return manifest.manifest_coverage_by_feed(
+        tables.read_table(spark, root, "manifest_entries"),
+        tables.read_table(spark, root, "price_files"),
+        tables.read_table(spark, root, "price_lines"),
+        tables.read_table(spark, root, "feeds"),
+    )
+
+
+def normalize_column_names(spark: SparkSession, root: str) -> DataFrame:
+    return price_csv.normalize_column_names(tables.read_table(spark, root, "price_files"))
+
+
+def publish_feature_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publish the feature table (default: a fresh folder under the checkpoint root) and read it back."""
+    output = output or scratch_path(spark, "published")
+    published.write_partitioned(load_features(spark, root), output)
+    return published.read_published(spark, output)
+
+
+def published_table_sql(
+    spark: SparkSession, root: str, output: str | None = None, year: int = 2026, month: int = 6
+) -> DataFrame:
+    """Publish, register the folder as a view and summarise one month with SQL (partition-pruned)."""
+    output = output or scratch_path(spark, "published")
+    published.write_partitioned(load_features(spark, root), output)
+    return published.published_month_summary(spark, output, year, month)
+
+
+INCREMENTAL_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def incremental_feature_upsert(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Publish lines that arrived before the cutoff, merge later arrivals month by month, read back."""
+    path = path or scratch_path(spark, "upsert")
+    return incremental.upsert_run(spark, load_typed_lines(spark, root), path, INCREMENTAL_CUTOFF)
+
+
+# Learned groupings
+
+
+def volatility_regime_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return learning.volatility_regime_clusters(load_features(spark, root))
+
+
+def asset_category_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return learning.asset_category_classifier(load_features(spark, root), tables.read_table(spark, root, "assets"))

@@ -104,3 +104,34 @@ def union_panels(*panels: DataFrame) -> DataFrame:
     for p in panels[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out
+
+
+# Reference SQL (DuckDB) for the raw-line jobs above.
+_PARSED = (
+    "CASE WHEN regexp_full_match(substr(date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN CAST(try_strptime(substr(date, 1, 10), '%Y-%m-%d') AS DATE) END"
+)
+
+COERCE_PRICE_TYPES_SQL = (
+    f"SELECT path, line_no, arrived_at, {_PARSED} AS date, high, low, open, close, volume, marketcap FROM price_lines"
+)
+
+DROP_INCOMPLETE_ROWS_SQL = (
+    f"SELECT path, line_no, {_PARSED} AS date, close FROM price_lines "
+    f"WHERE {_PARSED} IS NOT NULL AND close IS NOT NULL AND NOT isnan(close)"
+)
+
+QUARANTINE_INVALID_LINES_SQL = (
+    "SELECT path, line_no, arrived_at, date, close, "
+    f"CASE WHEN {_PARSED} IS NULL THEN 'bad_date' ELSE 'no_close' END AS reason FROM price_lines "
+    f"WHERE {_PARSED} IS NULL OR close IS NULL OR isnan(close)"
+)
+
+UNION_PANELS_SQL = """
+WITH t AS (SELECT l.*, fd.quote_currency FROM price_lines l JOIN price_files f ON l.path = f.path
+           LEFT JOIN feeds fd ON f.feed_id = fd.feed_id)
+SELECT path, line_no, date, close, CAST(NULL AS DOUBLE) AS volume FROM t
+WHERE coalesce(quote_currency IN ('USD', 'USDT'), false)
+UNION ALL
+SELECT path, line_no, date, close, volume FROM t WHERE NOT coalesce(quote_currency IN ('USD', 'USDT'), false)
+"""
