@@ -80,19 +80,22 @@ def merge_lines(table: VersionedTable, typed: DataFrame, version: int) -> list[t
     changed = fresh.exceptAll(old.select(*STORE_COLUMNS))
     months = sorted((r["year"], r["month"]) for r in changed.select("year", "month").distinct().collect())
     if not months:
-        table.commit(version)
+        table.commit(version, [])
         return []
     in_months = F.lit(False)
     for y, m in months:
         in_months = in_months | ((F.col("year") == y) & (F.col("month") == m))
     kept = current.where(in_months).join(touched, SERIES, "left_anti").select(*STORE_COLUMNS)
-    table.replace(kept.unionByName(fresh.where(in_months)), version)
+    table.replace(kept.unionByName(fresh.where(in_months)), version, months)
     return months
 
 
 def months_of_version(table: VersionedTable, version: int) -> list[tuple[int, int]]:
-    """(year, month) partitions that `version` rewrote, from the table's folder listing."""
-    return sorted((int(k[0]), int(k[1])) for k, vs in table.partition_versions().items() if any(v == version for v, _ in vs))
+    """(year, month) partitions that committed `version` rewrote."""
+    listed = table.committed_partitions(version)
+    if listed is None:
+        listed = {k for k, vs in table.partition_versions().items() if any(v == version for v, _ in vs)}
+    return sorted((int(y), int(m)) for y, m in listed)
 
 
 def read_store_features(table: VersionedTable) -> DataFrame:

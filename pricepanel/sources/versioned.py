@@ -1,14 +1,16 @@
 """A Parquet table whose partitions are replaced atomically, batch by batch.
 
-Layout: `<path>/<p1>=../<p2>=../version=<n>/part-*.parquet` and an empty marker `<path>/_commits/<n>`.
-A batch writes complete new contents for the partitions it touches under its own version, then
-writes its marker. Readers take, for each partition, the newest committed version. A batch that
-stops half-way leaves uncommitted folders that readers ignore and that a rerun of the same batch
-overwrites, so reruns and restarts give the same table. Without a marker nothing is visible.
+Layout: `<path>/<p1>=../<p2>=../version=<n>/part-*.parquet` and a marker `<path>/_commits/<n>`
+listing the partitions that version replaced. A batch writes complete new contents for the
+partitions it touches under its own version, then writes its marker. Readers take, for each
+partition, the newest version whose marker lists it. A batch that stops half-way leaves folders no
+marker lists: readers ignore them and a rerun of the same batch overwrites or ignores them, so
+reruns and restarts give the same table.
 """
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +42,28 @@ class VersionedTable:
         fs, p = self._fs(f"{self.path}/{COMMITS}/{version}")
         return bool(fs.exists(p))
 
-    def commit(self, version: int) -> None:
+    def commit(self, version: int, partitions: list[tuple] | None = None) -> None:
+        """Make `version` visible for `partitions` (values as text tuples; None: every partition
+        written under this version, for a version that rewrites the whole table)."""
         fs, p = self._fs(f"{self.path}/{COMMITS}/{version}")
-        fs.create(p, True).close()
+        body = "null" if partitions is None else json.dumps(sorted([str(v) for v in t] for t in partitions))
+        out = fs.create(p, True)
+        out.write(bytearray(body.encode("utf-8")))
+        out.close()
+
+    def _marker(self, version: int) -> set[tuple] | None:
+        fs, p = self._fs(f"{self.path}/{COMMITS}/{version}")
+        stream = fs.open(p)
+        try:
+            data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+        finally:
+            stream.close()
+        listed = json.loads(data.decode("utf-8") or "null")
+        return None if listed is None else {tuple(x) for x in listed}
+
+    def committed_partitions(self, version: int) -> set[tuple] | None:
+        """Partitions listed by a committed version's marker (None: the whole table)."""
+        return self._marker(version)
 
     def partition_versions(self) -> dict[tuple, list[tuple[int, str]]]:
         """{partition values: [(version, folder)]} from one recursive listing of the table."""
@@ -69,10 +90,13 @@ class VersionedTable:
 
     # -- reading and writing ---------------------------------------------------------------------
     def current_dirs(self, max_version: int | None = None) -> list[str]:
-        committed = set(self.committed_versions())
+        committed = {v: self._marker(v) for v in self.committed_versions() if max_version is None or v <= max_version}
         dirs = []
-        for _, versions in self.partition_versions().items():
-            ok = [(v, d) for v, d in versions if v in committed and (max_version is None or v <= max_version)]
+        for key, versions in self.partition_versions().items():
+            ok = [
+                (v, d) for v, d in versions
+                if v in committed and (committed[v] is None or key in committed[v])
+            ]
             if ok:
                 dirs.append(max(ok)[1])
         return sorted(dirs)
@@ -101,7 +125,11 @@ class VersionedTable:
             .parquet(self.path)
         )
 
-    def replace(self, df: DataFrame, version: int) -> None:
-        """write + commit: after this, `df`'s partitions are the table's contents for those partitions."""
+    def replace(self, df: DataFrame, version: int, partitions: list[tuple] | None = None) -> None:
+        """write + commit: after this, `df`'s partitions are the table's contents for those partitions.
+
+        `partitions` must list the partition values present in `df`; None only when `df` rewrites
+        the whole table.
+        """
         self.write(df, version)
-        self.commit(version)
+        self.commit(version, partitions)

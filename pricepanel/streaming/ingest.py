@@ -105,11 +105,11 @@ def upsert_by_bucket(table: VersionedTable, updates: DataFrame, key: list[str],
     upd = updates.withColumn("bucket", _bucket(*key))
     buckets = [r[0] for r in upd.select("bucket").distinct().collect()]
     if not buckets:
-        table.commit(version)
+        table.commit(version, [])
         return
     current = table.read().where(F.col("bucket").isin(buckets))
     kept = current.join(upd.select(*key), key, "left_anti")
-    table.replace(kept.unionByName(upd.select(*kept.columns)), version)
+    table.replace(kept.unionByName(upd.select(*kept.columns)), version, [(b,) for b in buckets])
 
 
 def _apply_batch(spark: SparkSession, layout: StreamLayout, files: DataFrame, lines: DataFrame, batch_id: int) -> None:
@@ -123,9 +123,9 @@ def _apply_batch(spark: SparkSession, layout: StreamLayout, files: DataFrame, li
             cond = F.lit(False)
             for y, m in months:
                 cond = cond | ((F.col("year") == y) & (F.col("month") == m))
-            parts.replace(month_partials(read_store_features(store).where(cond)), version)
+            parts.replace(month_partials(read_store_features(store).where(cond)), version, months)
         else:
-            parts.commit(version)
+            parts.commit(version, [])
 
 
 def start_feature_ingest(
