@@ -343,10 +343,13 @@ def published_table_sql(
 INCREMENTAL_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def incremental_feature_upsert(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Publish lines that arrived before the cutoff, merge later arrivals month by month, read back."""
+def incremental_feature_upsert(
+    spark: SparkSession, root: str, path: str | None = None, period: str = "quarter"
+) -> DataFrame:
+    """Publish lines that arrived before the cutoff, merge later arrivals one quarter at a time
+    (`period`), and read the maintained table back."""
     path = path or scratch_path(spark, "upsert")
-    return incremental.upsert_run(spark, load_typed_lines(spark, root), path, INCREMENTAL_CUTOFF)
+    return incremental.upsert_run(spark, load_typed_lines(spark, root), path, INCREMENTAL_CUTOFF, period)
 
 
 # Learned groupings

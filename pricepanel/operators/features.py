@@ -51,12 +51,16 @@ def latest_line_per_day(typed: DataFrame) -> DataFrame:
     )
 
 
-def add_features(winners: DataFrame, locale: str = "pt") -> DataFrame:
-    """Calendar parts, labels, prev_close, return_pct and range_pct over one-row-per-day series."""
+def add_features(winners: DataFrame, locale: str = "pt", carry: tuple[str, ...] = ()) -> DataFrame:
+    """Calendar parts, labels, prev_close, return_pct and range_pct over one-row-per-day series.
+
+    `carry` names extra columns of `winners` to keep after the feature columns.
+    """
     w = series_window()
     return winners.select(
         *KEY,
         *LINE_FIELDS,
+        *carry,
         F.year("date").alias("year"),
         F.month("date").alias("month"),
         F.dayofweek("date").alias("day_of_week"),
@@ -68,6 +72,7 @@ def add_features(winners: DataFrame, locale: str = "pt") -> DataFrame:
         *FEATURE_COLUMNS[:-2],
         pct_change("close", "prev_close").alias("return_pct"),
         pct_change("high", "low").alias("range_pct"),
+        *carry,
     )
 
 

@@ -20,12 +20,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.operators.features import FEATURE_COLUMNS, KEY, LINE_FIELDS, SERIES, add_features, latest_line_per_day
 from pricepanel.operators.volatility import rolling_stddev
-from pricepanel.session import reliable_checkpoint
 from pricepanel.sources.published import FEATURE_SCHEMA
 from pricepanel.sources.tables import drop_incomplete
 from pricepanel.sources.versioned import VersionedTable
@@ -46,11 +46,10 @@ def feature_store(spark: SparkSession, path: str) -> VersionedTable:
 
 def _features_with_lineage(winners: DataFrame) -> DataFrame:
     """Feature rows of one-line-per-day winners, keeping arrived_at and line_no of each winner."""
-    feats = add_features(winners).withColumn(
-        "rolling_volatility_pct", rolling_stddev("return_pct", ROLLING_WINDOW)
+    feats = add_features(winners, carry=("arrived_at", "line_no"))
+    return feats.withColumn("rolling_volatility_pct", rolling_stddev("return_pct", ROLLING_WINDOW)).select(
+        *STORE_COLUMNS
     )
-    lineage = winners.select(*KEY, "arrived_at", "line_no")
-    return feats.join(lineage, KEY).select(*STORE_COLUMNS)
 
 
 def publish_initial(table: VersionedTable, typed: DataFrame, version: int = 0) -> None:
@@ -70,24 +69,36 @@ def merge_lines(table: VersionedTable, typed: DataFrame, version: int) -> list[t
         return []
 
     current = table.read()
-    batch = latest_line_per_day(drop_incomplete(typed))
+    # The batch's winners feed both the touched-series list and the merge: computed once.
+    batch = latest_line_per_day(drop_incomplete(typed)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _merge_winners(table, current, batch, version)
+    finally:
+        batch.unpersist()
+
+
+def _merge_winners(table: VersionedTable, current: DataFrame, batch: DataFrame, version: int) -> list[tuple[int, int]]:
     touched = batch.select(*SERIES).distinct()
     old = current.join(touched, SERIES, "left_semi")
     old_lines = old.select(*KEY, "arrived_at", "line_no", *LINE_FIELDS)
     merged = latest_line_per_day(old_lines.unionByName(batch.select(*KEY, "arrived_at", "line_no", *LINE_FIELDS)))
-    # Fixed once: the rows below are used by two writes-to-be and must not be recomputed differently.
-    fresh = reliable_checkpoint(_features_with_lineage(merged))
-    changed = fresh.exceptAll(old.select(*STORE_COLUMNS))
-    months = sorted((r["year"], r["month"]) for r in changed.select("year", "month").distinct().collect())
-    if not months:
-        table.commit(version, [])
-        return []
-    in_months = F.lit(False)
-    for y, m in months:
-        in_months = in_months | ((F.col("year") == y) & (F.col("month") == m))
-    kept = current.where(in_months).join(touched, SERIES, "left_anti").select(*STORE_COLUMNS)
-    table.replace(kept.unionByName(fresh.where(in_months)), version, months)
-    return months
+    # Used twice (change detection and the write); kept in memory/disk for this batch only.
+    # Recomputing it after a lost executor gives the same rows, the inputs being fixed files.
+    fresh = _features_with_lineage(merged).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        changed = fresh.exceptAll(old.select(*STORE_COLUMNS))
+        months = sorted((r["year"], r["month"]) for r in changed.select("year", "month").distinct().collect())
+        if not months:
+            table.commit(version, [])
+            return []
+        in_months = F.lit(False)
+        for y, m in months:
+            in_months = in_months | ((F.col("year") == y) & (F.col("month") == m))
+        kept = current.where(in_months).join(touched, SERIES, "left_anti").select(*STORE_COLUMNS)
+        table.replace(kept.unionByName(fresh.where(in_months)), version, months)
+        return months
+    finally:
+        fresh.unpersist()
 
 
 def months_of_version(table: VersionedTable, version: int) -> list[tuple[int, int]]:
@@ -103,24 +114,27 @@ def read_store_features(table: VersionedTable) -> DataFrame:
     return table.read().select(*FEATURE_COLUMNS)
 
 
-def arrival_batches(typed: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, list[DataFrame]]:
-    """(lines before cutoff, later lines split by calendar month of arrival, oldest first).
+def arrival_batches(
+    typed: DataFrame, cutoff: dt.datetime, period: str = "month"
+) -> tuple[DataFrame, list[DataFrame]]:
+    """(lines before cutoff, later lines split by `period` of arrival ('day', 'month', 'quarter'...)).
 
-    The month list comes from a small aggregate; each batch is a filter on the same input.
+    The period list comes from a small aggregate; each batch is a filter on the same input.
     """
     before = typed.where(F.col("arrived_at") < F.lit(cutoff))
     after = typed.where(F.col("arrived_at") >= F.lit(cutoff))
-    month = F.date_trunc("month", F.col("arrived_at"))
-    starts = sorted(r[0] for r in after.select(month.alias("m")).distinct().collect())
-    return before, [after.where(month == F.lit(s)) for s in starts]
+    start = F.date_trunc(period, F.col("arrived_at"))
+    starts = sorted(r[0] for r in after.select(start.alias("s")).distinct().collect())
+    return before, [after.where(start == F.lit(s)) for s in starts]
 
 
 def upsert_run(
-    spark: SparkSession, typed: DataFrame, path: str, cutoff: dt.datetime
+    spark: SparkSession, typed: DataFrame, path: str, cutoff: dt.datetime, period: str = "month"
 ) -> DataFrame:
-    """Publish lines before `cutoff`, then merge later lines month by month; return the final table."""
+    """Publish lines before `cutoff`, then merge later lines one arrival `period` at a time; return
+    the final table."""
     table = feature_store(spark, path)
-    before, batches = arrival_batches(typed, cutoff)
+    before, batches = arrival_batches(typed, cutoff, period)
     publish_initial(table, before, 0)
     for i, batch in enumerate(batches, start=1):
         merge_lines(table, batch, i)
