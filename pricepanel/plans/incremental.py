@@ -67,7 +67,10 @@ def merge_lines(table: VersionedTable, typed: DataFrame, version: int) -> list[t
     """
     if table.is_committed(version):
         return []
-
+    if not table.committed_versions():
+        # Nothing published yet: the batch is the whole table.
+        publish_initial(table, typed, version)
+        return months_of_version(table, version)
     current = table.read()
     # The batch's winners feed both the touched-series list and the merge: computed once.
     batch = latest_line_per_day(drop_incomplete(typed)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -105,7 +108,8 @@ def months_of_version(table: VersionedTable, version: int) -> list[tuple[int, in
     """(year, month) partitions that committed `version` rewrote."""
     listed = table.committed_partitions(version)
     if listed is None:
-        listed = {k for k, vs in table.partition_versions().items() if any(v == version for v, _ in vs)}
+        dirs = set(table.current_dirs())
+        listed = {k for k, vs in table.partition_versions().items() if any(v == version and d in dirs for v, _, d in vs)}
     return sorted((int(y), int(m)) for y, m in listed)
 
 

@@ -1,22 +1,25 @@
-"""A Parquet table whose partitions are replaced atomically, batch by batch.
-
-Layout: `<path>/<p1>=../<p2>=../version=<n>/part-*.parquet` and a marker `<path>/_commits/<n>`
-listing the partitions that version replaced. A batch writes complete new contents for the
-partitions it touches under its own version, then writes its marker. Readers take, for each
-partition, the newest version whose marker lists it. A batch that stops half-way leaves folders no
-marker lists: readers ignore them and a rerun of the same batch overwrites or ignores them, so
-reruns and restarts give the same table.
+"""A Parquet table whose partitions are replaced batch by batch, behind commit markers.
+
+Layout: `<path>/<p1>=../<p2>=../version=<n>_<attempt>/part-*.parquet` and a marker
+`<path>/_commits/<n>` naming the attempt and listing the partitions that version replaced.
+A batch writes complete new contents for the partitions it touches into folders of its own
+(appending; nothing is ever deleted or overwritten), then writes its marker. Readers take, for each
+partition, the newest version whose marker lists it, reading only the folders of the committed
+attempt. An attempt that stops half-way leaves folders no marker names: readers ignore them, and
+a rerun of the batch writes a fresh attempt, so reruns and restarts give the same table.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+VERSION_DIR = re.compile(r"(\d+)_([0-9a-f]+)")
 
 
 class VersionedTable:
@@ -25,6 +28,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.partition_cols = list(partition_cols)
         self.schema = schema
+        self._pending: dict[int, str] = {}
 
     # -- filesystem helpers (Hadoop API, so any cluster filesystem works) -----------------------
     def _fs(self, path: str):
@@ -43,59 +47,69 @@ class VersionedTable:
         return bool(fs.exists(p))
 
     def commit(self, version: int, partitions: list[tuple] | None = None) -> None:
-        """Make `version` visible for `partitions` (values as text tuples; None: every partition
-        written under this version, for a version that rewrites the whole table)."""
+        """Make the attempt written by `write(..., version)` visible for `partitions` (values as
+        tuples; None: every partition that attempt wrote, for a version rewriting the whole table)."""
+        body = {
+            "attempt": self._pending.get(version, ""),
+            "partitions": None if partitions is None else sorted([str(v) for v in t] for t in partitions),
+        }
         fs, p = self._fs(f"{self.path}/{COMMITS}/{version}")
-        body = "null" if partitions is None else json.dumps(sorted([str(v) for v in t] for t in partitions))
-        out = fs.create(p, True)
-        out.write(bytearray(body.encode("utf-8")))
+        out = fs.create(p, False)
+        out.write(bytearray(json.dumps(body).encode("utf-8")))
         out.close()
 
-    def _marker(self, version: int) -> set[tuple] | None:
+    def _marker(self, version: int) -> dict:
         fs, p = self._fs(f"{self.path}/{COMMITS}/{version}")
         stream = fs.open(p)
         try:
             data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
         finally:
             stream.close()
-        listed = json.loads(data.decode("utf-8") or "null")
-        return None if listed is None else {tuple(x) for x in listed}
+        body = json.loads(data.decode("utf-8"))
+        listed = body["partitions"]
+        return {"attempt": body["attempt"], "partitions": None if listed is None else {tuple(x) for x in listed}}
 
     def committed_partitions(self, version: int) -> set[tuple] | None:
         """Partitions listed by a committed version's marker (None: the whole table)."""
-        return self._marker(version)
+        return self._marker(version)["partitions"]
 
-    def partition_versions(self) -> dict[tuple, list[tuple[int, str]]]:
-        """{partition values: [(version, folder)]} from one recursive listing of the table."""
+    def partition_versions(self) -> dict[tuple, list[tuple[int, str, str]]]:
+        """{partition values: [(version, attempt, folder)]} from one listing of the table."""
         fs, root = self._fs(self.path)
-        out: dict[tuple, list[tuple[int, str]]] = {}
+        out: dict[tuple, list[tuple[int, str, str]]] = {}
         if not fs.exists(root):
             return out
         depth = len(self.partition_cols) + 1
         pattern = "/".join(["*"] * depth)
         statuses = fs.globStatus(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}"))
+        prefix = fs.makeQualified(root).toString()
         for st in statuses or []:
-            rel = st.getPath().toString()[len(fs.makeQualified(root).toString()) + 1:]
-            parts = rel.split("/")
-            if len(parts) != depth or not st.isDirectory():
+            if not st.isDirectory():
                 continue
+            parts = st.getPath().toString()[len(prefix) + 1:].split("/")
             kv = [p.split("=", 1) for p in parts]
-            if any(len(x) != 2 for x in kv) or kv[-1][0] != "version" or not re.fullmatch(r"\d+", kv[-1][1]):
+            if len(parts) != depth or any(len(x) != 2 for x in kv):
                 continue
-            if [k for k, _ in kv[:-1]] != self.partition_cols:
+            if [k for k, _ in kv[:-1]] != self.partition_cols or kv[-1][0] != "version":
+                continue
+            m = VERSION_DIR.fullmatch(kv[-1][1])
+            if not m:
                 continue
             key = tuple(v for _, v in kv[:-1])
-            out.setdefault(key, []).append((int(kv[-1][1]), st.getPath().toString()))
+            out.setdefault(key, []).append((int(m.group(1)), m.group(2), st.getPath().toString()))
         return out
 
     # -- reading and writing ---------------------------------------------------------------------
     def current_dirs(self, max_version: int | None = None) -> list[str]:
-        committed = {v: self._marker(v) for v in self.committed_versions() if max_version is None or v <= max_version}
+        markers = {v: self._marker(v) for v in self.committed_versions() if max_version is None or v <= max_version}
         dirs = []
         for key, versions in self.partition_versions().items():
             ok = [
-                (v, d) for v, d in versions
-                if v in committed and (committed[v] is None or key in committed[v])
+                (v, d)
+                for v, attempt, d in versions
+                if v in markers
+                and markers[v]["attempt"] == attempt
+                and (markers[v]["partitions"] is None or key in markers[v]["partitions"])
             ]
             if ok:
                 dirs.append(max(ok)[1])
@@ -104,22 +118,22 @@ class VersionedTable:
     def read(self, max_version: int | None = None) -> DataFrame:
         """The committed table: for each partition, its newest committed version."""
         dirs = self.current_dirs(max_version)
-        full = self.schema + ", " + ", ".join(f"{c} int" for c in self.partition_cols) + ", version int"
+        full = self.schema + ", " + ", ".join(f"{c} int" for c in self.partition_cols) + ", version string"
         if not dirs:
             return self.spark.createDataFrame([], full).drop("version")
         return self.spark.read.schema(full).option("basePath", self.path).parquet(*dirs).drop("version")
 
     def write(self, df: DataFrame, version: int) -> None:
-        """Write new contents for the partitions present in `df` as `version` (not yet visible).
+        """Write new contents for the partitions present in `df` as a fresh attempt of `version`.
 
-        Dynamic partition overwrite replaces only this version's folders, so a rerun after a stop
-        overwrites its own half-written output and never touches committed versions.
+        Nothing becomes visible until commit(version, ...). Appends into new folders only.
         """
+        attempt = uuid.uuid4().hex[:16]
+        self._pending[version] = attempt
         (
-            df.withColumn("version", F.lit(version))
+            df.withColumn("version", F.lit(f"{version:010d}_{attempt}"))
             .hint("rebalance", *self.partition_cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")
             .option("compression", "snappy")
             .partitionBy(*self.partition_cols, "version")
             .parquet(self.path)

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -102,14 +103,18 @@ def upsert_by_bucket(table: VersionedTable, updates: DataFrame, key: list[str],
     """Replace the rows of `key` present in `updates` (bucketed tables), as `version`."""
     if table.is_committed(version):
         return
-    upd = updates.withColumn("bucket", _bucket(*key))
-    buckets = [r[0] for r in upd.select("bucket").distinct().collect()]
-    if not buckets:
-        table.commit(version, [])
-        return
-    current = table.read().where(F.col("bucket").isin(buckets))
-    kept = current.join(upd.select(*key), key, "left_anti")
-    table.replace(kept.unionByName(upd.select(*kept.columns)), version, [(b,) for b in buckets])
+    # A micro-batch frame re-runs its plan (state store included) on every action: keep it once.
+    upd = updates.withColumn("bucket", _bucket(*key)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        buckets = [r[0] for r in upd.select("bucket").distinct().collect()]
+        if not buckets:
+            table.commit(version, [])
+            return
+        current = table.read().where(F.col("bucket").isin(buckets))
+        kept = current.join(upd.select(*key), key, "left_anti")
+        table.replace(kept.unionByName(upd.select(*kept.columns)), version, [(b,) for b in buckets])
+    finally:
+        upd.unpersist()
 
 
 def _apply_batch(spark: SparkSession, layout: StreamLayout, files: DataFrame, lines: DataFrame, batch_id: int) -> None:
