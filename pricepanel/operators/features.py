@@ -39,15 +39,18 @@ def series_window() -> Window:
 def latest_line_per_day(typed: DataFrame) -> DataFrame:
     """One line per (feed_id, asset, date): latest arrived_at, then largest line_no, then largest close.
 
-    Copies that tie on all three are ordered by their remaining fields (a present value beats a
-    NULL, then the larger value wins), so the choice never depends on the input order.
-    Carries arrived_at and line_no of the winner so later merges can apply the same preference.
+    Each other field is taken from that line; copies that tie on all three are merged field by
+    field, keeping the largest value present (NULL only when every tied copy has NULL), so the
+    result never depends on input order. Every field is its own aggregate, so a report that needs
+    only a few fields reads and shuffles only those. Keeps arrived_at and line_no of the winner so
+    later merges can apply the same preference.
     """
-    pick = F.max(F.struct("arrived_at", "line_no", "close", *[c for c in LINE_FIELDS if c != "close"]))
-    return (
-        typed.groupBy(*KEY)
-        .agg(pick.alias("w"))
-        .select(*KEY, "w.arrived_at", "w.line_no", *[F.col(f"w.{c}").alias(c) for c in LINE_FIELDS])
+    order = F.struct("arrived_at", "line_no", "close")
+    picks = [F.max(order).alias("_w")] + [
+        F.max_by(c, F.struct("arrived_at", "line_no", "close", c)).alias(c) for c in LINE_FIELDS if c != "close"
+    ]
+    return typed.groupBy(*KEY).agg(*picks).select(
+        *KEY, "_w.arrived_at", "_w.line_no", *[F.col("_w.close") if c == "close" else F.col(c) for c in LINE_FIELDS]
     )
 
 

@@ -59,3 +59,14 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     text = jobs.panel_coverage(spark, root)._jdf.queryExecution().simpleString()
     scan = [line for line in text.splitlines() if "price_lines.parquet" in line and "ReadSchema" in line]
     assert scan and "marketcap" not in scan[0] and "volume" not in scan[0]
+
+
+def test_reports_read_only_the_line_fields_they_use(spark, data_dir):
+    root = str(data_dir / "sf0.001")
+    for df in (jobs.top_gains(spark, root), jobs.monthly_seasonality(spark, root)):
+        text = df._jdf.queryExecution().executedPlan().toString()
+        schema = [line for line in text.splitlines() if "price_lines" in line and "ReadSchema" in line][0]
+        read = schema.split("ReadSchema:")[1]
+        assert "close" in read and "arrived_at" in read
+        for unused in ("marketcap", "volume", "name", "symbol", "sno", "open"):
+            assert unused not in read, unused
