@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricepanel.functions import duckdb_sql as dsql
 from pricepanel.operators.features import FEATURE_COLUMNS
