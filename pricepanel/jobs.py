@@ -226,6 +226,10 @@ def rolling_benchmark_correlation(spark: SparkSession, root: str) -> DataFrame:
     return comovement.rolling_benchmark_correlation(_aligned(spark, root), 30)
 
 
+def rolling_benchmark_beta(spark: SparkSession, root: str) -> DataFrame:
+    return comovement.rolling_benchmark_beta(_aligned(spark, root), 30)
+
+
 def pairwise_return_correlation(spark: SparkSession, root: str) -> DataFrame:
     return comovement.pairwise_return_correlation(load_features(spark, root), 30)
 
@@ -296,6 +300,17 @@ def cross_feed_close_dispersion(spark: SparkSession, root: str) -> DataFrame:
     return quality.cross_feed_close_dispersion(load_features(spark, root), tables.read_table(spark, root, "feeds"))
 
 
+def feed_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return quality.feed_quality_scorecard(
+        load_typed_lines(spark, root),
+        load_features(spark, root),
+        tables.read_table(spark, root, "manifest_entries"),
+        tables.read_table(spark, root, "price_files"),
+        tables.read_table(spark, root, "price_lines"),
+        tables.read_table(spark, root, "feeds"),
+    )
+
+
 def approx_daily_active_assets(spark: SparkSession, root: str) -> DataFrame:
     return quality.approx_daily_active_assets(load_features(spark, root))
 

@@ -166,6 +166,34 @@ SELECT feed_id, asset, date, n AS pairs, """
 )
 
 
+def rolling_benchmark_beta(aligned: DataFrame, window: int = 30) -> DataFrame:
+    """Regression slope of each series' return on the benchmark's over the last `window` aligned
+    rows (complete pairs only), 4 places; NULL below two pairs or when the benchmark is constant."""
+    if window < 2:
+        raise ValueError("window must be at least 2")
+    w = series_window().rowsBetween(1 - window, 0)
+    r, b = F.col("return_pct"), F.col("benchmark_return_pct")
+    n = F.regr_count(r, b).over(w)
+    sxx = F.regr_sxx(r, b).over(w)
+    beta = F.when(n >= 2, F.try_divide(F.regr_sxy(r, b).over(w), F.when(sxx > 0, sxx)))
+    return aligned.select(*KEY, n.alias("pairs"), F.round(beta, 4).alias("beta"))
+
+
+ROLLING_BENCHMARK_BETA_SQL = dsql.over_features(
+    ALIGNED_SQL
+    + """, win AS (
+  SELECT feed_id, asset, date,
+    regr_count(return_pct, benchmark_return_pct) OVER w AS n,
+    regr_sxy(return_pct, benchmark_return_pct) OVER w AS sxy,
+    regr_sxx(return_pct, benchmark_return_pct) OVER w AS sxx
+  FROM aligned
+  WINDOW w AS (PARTITION BY feed_id, asset ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))
+SELECT feed_id, asset, date, n AS pairs, """
+    + dsql.rnd("CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END", 4)
+    + " AS beta FROM win"
+)
+
+
 # ---------------------------------------------------------------------------------------------
 # Pairwise correlation between assets of the same feed
 

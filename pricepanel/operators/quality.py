@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions import duckdb_sql as dsql
 from pricepanel.functions.columns import asset_of, file_name_of, pct_change
 from pricepanel.operators.features import KEY, SERIES
+from pricepanel.sources.manifest import source_file_status
 
 TYPED_SQL = f"WITH typed AS ({dsql.TYPED_LINES})\n"
 
@@ -281,3 +282,61 @@ def approx_monthly_median_return(features: DataFrame, accuracy: int = 10000) ->
 
 def file_names(files: DataFrame) -> DataFrame:
     return files.select("path", "feed_id", file_name_of("path").alias("file_name"))
+
+
+def feed_quality_scorecard(
+    typed: DataFrame, features: DataFrame, manifest: DataFrame, files: DataFrame, lines: DataFrame, feeds: DataFrame
+) -> DataFrame:
+    """One row per feed summarising delivery quality, to compare data vendors.
+
+    lines: price lines with a readable date; late_lines: more than a day after the day's end;
+    restated_days: days whose close changed between deliveries; series and missing_days: series on
+    the feed and calendar days missing inside their spans; missing_files: manifest entries never
+    delivered. Each part is a grouped aggregation; the parts meet on feed_id.
+    """
+    dated = typed.where(F.col("date").isNotNull())
+    delivery = dated.groupBy("feed_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(delay_micros() > US_PER_DAY, True)).alias("late_lines"),
+    )
+    restated = correction_audit(typed).groupBy("feed_id").agg(F.count(F.lit(1)).alias("restated_days"))
+    gaps = date_gap_report(features).groupBy("feed_id").agg(
+        F.count(F.lit(1)).alias("series"), F.sum("missing_days").alias("missing_days")
+    )
+    status = source_file_status(manifest, files, lines).groupBy("feed_id").agg(
+        F.count(F.when(F.col("status") == "missing", True)).alias("missing_files")
+    )
+    counts = ["lines", "late_lines", "restated_days", "series", "missing_days", "missing_files"]
+    return (
+        feeds.select("feed_id")
+        .join(delivery, "feed_id", "left")
+        .join(restated, "feed_id", "left")
+        .join(gaps, "feed_id", "left")
+        .join(status, "feed_id", "left")
+        .select("feed_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+        .withColumn("late_share", F.round(F.try_divide(F.col("late_lines"), F.col("lines")), 4))
+    )
+
+
+FEED_QUALITY_SCORECARD_SQL = (
+    "WITH typed AS (" + dsql.TYPED_LINES + "), features AS (" + dsql.FEATURES + "), "
+    "delivery AS (SELECT feed_id, count(*) AS lines, "
+    "count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(CAST(date + 1 AS TIMESTAMP)) > 86400000000) AS late_lines "
+    "FROM typed WHERE date IS NOT NULL GROUP BY feed_id), "
+    "restated AS (SELECT feed_id, count(*) AS restated_days FROM (SELECT feed_id, asset, date FROM typed "
+    "WHERE date IS NOT NULL AND close IS NOT NULL GROUP BY feed_id, asset, date HAVING count(DISTINCT close) > 1) "
+    "GROUP BY feed_id), "
+    "gaps AS (SELECT feed_id, count(*) AS series, sum(m) AS missing_days FROM (SELECT feed_id, asset, "
+    "date_diff('day', min(date), max(date)) + 1 - count(*) AS m FROM features GROUP BY feed_id, asset) GROUP BY feed_id), "
+    "status AS (SELECT l.feed_id, count(*) FILTER (WHERE s.path IS NULL) AS missing_files FROM "
+    "(SELECT DISTINCT feed_id, file_name FROM manifest_entries) l LEFT JOIN "
+    "(SELECT feed_id, path, regexp_extract(path, '[^/]*$') AS file_name FROM price_files) s "
+    "ON l.feed_id = s.feed_id AND l.file_name = s.file_name GROUP BY l.feed_id) "
+    "SELECT f.feed_id, coalesce(d.lines, 0) AS lines, coalesce(d.late_lines, 0) AS late_lines, "
+    "coalesce(r.restated_days, 0) AS restated_days, coalesce(g.series, 0) AS series, "
+    "CAST(coalesce(g.missing_days, 0) AS BIGINT) AS missing_days, coalesce(st.missing_files, 0) AS missing_files, "
+    + dsql.rnd("CAST(coalesce(d.late_lines, 0) AS DOUBLE) / nullif(coalesce(d.lines, 0), 0)", 4)
+    + " AS late_share FROM feeds f LEFT JOIN delivery d ON f.feed_id = d.feed_id "
+    "LEFT JOIN restated r ON f.feed_id = r.feed_id LEFT JOIN gaps g ON f.feed_id = g.feed_id "
+    "LEFT JOIN status st ON f.feed_id = st.feed_id"
+)
