@@ -40,16 +40,33 @@ STORE_COLUMNS = [c for c in FEATURE_COLUMNS if c not in ("year", "month")] + [
 ROLLING_WINDOW = 30
 
 
-def feature_store(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, ["year", "month"], STORE_SCHEMA)
+def feature_store(spark: SparkSession, path: str, buckets: int = 1) -> VersionedTable:
+    """The maintained table at `path`, partitioned by (year, month) and, with buckets > 1, by a
+    hash bucket of the series within each month.
 
+    Buckets bound what a batch rewrites: a backfill or late lines for a few series rewrite only
+    their buckets of the months they touch, not whole months. The bucket count is recorded with the
+    table on first use and must stay the same afterwards.
+    """
+    cols = ["year", "month"] + (["bucket"] if buckets > 1 else [])
+    table = VersionedTable(spark, path, cols, STORE_SCHEMA)
+    table.ensure_layout({"partitions": cols, "buckets": buckets})
+    table.buckets = buckets
+    return table
+
+
+def _columns(table: VersionedTable) -> list[str]:
+    return STORE_COLUMNS + [c for c in table.partition_cols if c not in STORE_COLUMNS]
 
-def _features_with_lineage(winners: DataFrame) -> DataFrame:
+
+def _features_with_lineage(winners: DataFrame, table: VersionedTable) -> DataFrame:
     """Feature rows of one-line-per-day winners, keeping arrived_at and line_no of each winner."""
-    feats = add_features(winners, carry=("arrived_at", "line_no"))
-    return feats.withColumn("rolling_volatility_pct", rolling_stddev("return_pct", ROLLING_WINDOW)).select(
-        *STORE_COLUMNS
+    feats = add_features(winners, carry=("arrived_at", "line_no")).withColumn(
+        "rolling_volatility_pct", rolling_stddev("return_pct", ROLLING_WINDOW)
     )
+    if "bucket" in table.partition_cols:
+        feats = feats.withColumn("bucket", F.pmod(F.xxhash64("feed_id", "asset"), F.lit(table.buckets)).cast("int"))
+    return feats.select(*_columns(table))
 
 
 def publish_initial(table: VersionedTable, typed: DataFrame, version: int = 0) -> None:
@@ -57,11 +74,11 @@ def publish_initial(table: VersionedTable, typed: DataFrame, version: int = 0) -
     if table.is_committed(version):
         return
     winners = latest_line_per_day(drop_incomplete(typed))
-    table.replace(_features_with_lineage(winners), version)
+    table.replace(_features_with_lineage(winners, table), version)
 
 
-def merge_lines(table: VersionedTable, typed: DataFrame, version: int) -> list[tuple[int, int]]:
-    """Merge a batch of typed lines into the table as `version`; returns the (year, month) rewritten.
+def merge_lines(table: VersionedTable, typed: DataFrame, version: int) -> list[tuple]:
+    """Merge a batch of typed lines into the table as `version`; returns the partitions rewritten.
 
     A version that is already committed is skipped (the batch was applied before).
     """
@@ -80,37 +97,42 @@ def merge_lines(table: VersionedTable, typed: DataFrame, version: int) -> list[t
         batch.unpersist()
 
 
-def _merge_winners(table: VersionedTable, current: DataFrame, batch: DataFrame, version: int) -> list[tuple[int, int]]:
+def _merge_winners(table: VersionedTable, current: DataFrame, batch: DataFrame, version: int) -> list[tuple]:
     touched = batch.select(*SERIES).distinct()
     old = current.join(touched, SERIES, "left_semi")
     old_lines = old.select(*KEY, "arrived_at", "line_no", *LINE_FIELDS)
     merged = latest_line_per_day(old_lines.unionByName(batch.select(*KEY, "arrived_at", "line_no", *LINE_FIELDS)))
     # Used twice (change detection and the write); kept in memory/disk for this batch only.
     # Recomputing it after a lost executor gives the same rows, the inputs being fixed files.
-    fresh = _features_with_lineage(merged).persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = _features_with_lineage(merged, table).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        changed = fresh.exceptAll(old.select(*STORE_COLUMNS))
-        months = sorted((r["year"], r["month"]) for r in changed.select("year", "month").distinct().collect())
-        if not months:
+        cols = table.partition_cols
+        changed = fresh.exceptAll(old.select(*_columns(table)))
+        # One row per changed partition: at most months x buckets rows.
+        parts = sorted(tuple(r) for r in changed.select(*cols).distinct().collect())
+        if not parts:
             table.commit(version, [])
             return []
-        in_months = F.lit(False)
-        for y, m in months:
-            in_months = in_months | ((F.col("year") == y) & (F.col("month") == m))
-        kept = current.where(in_months).join(touched, SERIES, "left_anti").select(*STORE_COLUMNS)
-        table.replace(kept.unionByName(fresh.where(in_months)), version, months)
-        return months
+        wanted = {tuple(str(v) for v in p) for p in parts}
+        chosen = table.spark.createDataFrame(parts, ", ".join(f"{c} int" for c in cols))
+        kept = (
+            table.read(keep=lambda key: key in wanted)
+            .join(touched, SERIES, "left_anti")
+            .select(*_columns(table))
+        )
+        table.replace(kept.unionByName(fresh.join(F.broadcast(chosen), cols, "left_semi")), version, parts)
+        return parts
     finally:
         fresh.unpersist()
 
 
 def months_of_version(table: VersionedTable, version: int) -> list[tuple[int, int]]:
-    """(year, month) partitions that committed `version` rewrote."""
+    """(year, month) of the partitions that committed `version` rewrote."""
     listed = table.committed_partitions(version)
     if listed is None:
         dirs = set(table.current_dirs())
         listed = {k for k, vs in table.partition_versions().items() if any(v == version and d in dirs for v, _, d in vs)}
-    return sorted((int(y), int(m)) for y, m in listed)
+    return sorted({(int(k[0]), int(k[1])) for k in listed})
 
 
 def read_store_features(table: VersionedTable) -> DataFrame:
@@ -118,6 +140,11 @@ def read_store_features(table: VersionedTable) -> DataFrame:
     return table.read().select(*FEATURE_COLUMNS)
 
 
+def read_store_features_in(table: VersionedTable, keep) -> DataFrame:
+    """The maintained feature rows of the partitions `keep` accepts (pruned at listing)."""
+    return table.read(keep=keep).select(*FEATURE_COLUMNS)
+
+
 def arrival_batches(
     typed: DataFrame, cutoff: dt.datetime, period: str = "month"
 ) -> tuple[DataFrame, list[DataFrame]]:
@@ -133,11 +160,11 @@ def arrival_batches(
 
 
 def upsert_run(
-    spark: SparkSession, typed: DataFrame, path: str, cutoff: dt.datetime, period: str = "month"
+    spark: SparkSession, typed: DataFrame, path: str, cutoff: dt.datetime, period: str = "month", buckets: int = 1
 ) -> DataFrame:
     """Publish lines before `cutoff`, then merge later lines one arrival `period` at a time; return
     the final table."""
-    table = feature_store(spark, path)
+    table = feature_store(spark, path, buckets)
     before, batches = arrival_batches(typed, cutoff, period)
     publish_initial(table, before, 0)
     for i, batch in enumerate(batches, start=1):

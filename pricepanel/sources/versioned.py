@@ -100,10 +100,30 @@ class VersionedTable:
         return out
 
     # -- reading and writing ---------------------------------------------------------------------
-    def current_dirs(self, max_version: int | None = None) -> list[str]:
+    def ensure_layout(self, layout: dict) -> None:
+        """Record `layout` beside the table on first use; refuse to open it with a different one."""
+        fs, p = self._fs(f"{self.path}/_layout.json")
+        if fs.exists(p):
+            stream = fs.open(p)
+            try:
+                data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+            finally:
+                stream.close()
+            found = json.loads(data.decode("utf-8"))
+            if found != layout:
+                raise ValueError(f"table at {self.path} has layout {found}, not {layout}")
+            return
+        out = fs.create(p, False)
+        out.write(bytearray(json.dumps(layout).encode("utf-8")))
+        out.close()
+
+    def current_dirs(self, max_version: int | None = None, keep=None) -> list[str]:
+        """Folders of the committed table; `keep(partition values)` restricts to some partitions."""
         markers = {v: self._marker(v) for v in self.committed_versions() if max_version is None or v <= max_version}
         dirs = []
         for key, versions in self.partition_versions().items():
+            if keep is not None and not keep(key):
+                continue
             ok = [
                 (v, d)
                 for v, attempt, d in versions
@@ -115,9 +135,12 @@ class VersionedTable:
                 dirs.append(max(ok)[1])
         return sorted(dirs)
 
-    def read(self, max_version: int | None = None) -> DataFrame:
-        """The committed table: for each partition, its newest committed version."""
-        dirs = self.current_dirs(max_version)
+    def read(self, max_version: int | None = None, keep=None) -> DataFrame:
+        """The committed table: for each partition, its newest committed version.
+
+        `keep(partition values as text)` reads only the partitions it accepts (pruned at listing).
+        """
+        dirs = self.current_dirs(max_version, keep)
         full = self.schema + ", " + ", ".join(f"{c} int" for c in self.partition_cols) + ", version string"
         if not dirs:
             return self.spark.createDataFrame([], full).drop("version")

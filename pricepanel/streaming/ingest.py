@@ -27,7 +27,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricepanel.functions.columns import asset_of, month_name, nan_to_null, parse_date_text
 from pricepanel.operators.features import KEY, SERIES
-from pricepanel.plans.incremental import feature_store, merge_lines, months_of_version, read_store_features
+from pricepanel.plans.incremental import (
+    feature_store,
+    merge_lines,
+    months_of_version,
+    read_store_features,
+    read_store_features_in,
+)
 from pricepanel.sources.manifest import status_from_counts
 from pricepanel.sources.tables import typed_lines
 from pricepanel.sources.versioned import VersionedTable
@@ -41,9 +47,12 @@ COUNTS_SCHEMA = "path string, line_count long"
 
 @dataclass
 class StreamLayout:
-    """Where one streaming job keeps its outputs and progress (all under one shared folder)."""
+    """Where one streaming job keeps its outputs and progress (all under one shared folder), and
+    how the maintained tables are bucketed (fixed for the life of the folder)."""
 
     root: str
+    feature_buckets: int = 1
+    derived_buckets: int = BUCKETS
 
     @property
     def features(self) -> str:
@@ -95,31 +104,35 @@ def seasonality_from_partials(partials: DataFrame) -> DataFrame:
     ).orderBy("month")
 
 
-def _bucket(*cols: str) -> F.Column:
-    return F.pmod(F.xxhash64(*cols), F.lit(BUCKETS)).cast("int")
+def _bucket(buckets: int, *cols: str) -> F.Column:
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
 
 
-def upsert_by_bucket(table: VersionedTable, updates: DataFrame, key: list[str], version: int) -> None:
-    """Replace the rows of `key` present in `updates` (bucketed tables), as `version`."""
+def upsert_by_bucket(
+    table: VersionedTable, updates: DataFrame, key: list[str], version: int, buckets: int = BUCKETS
+) -> None:
+    """Replace the rows of `key` present in `updates` (tables bucketed by a hash of `key`), as
+    `version`. Only the buckets holding updated keys are rewritten."""
     if table.is_committed(version):
         return
     # A micro-batch frame re-runs its plan (state store included) on every action: keep it once.
-    upd = updates.withColumn("bucket", _bucket(*key)).persist(StorageLevel.MEMORY_AND_DISK)
+    upd = updates.withColumn("bucket", _bucket(buckets, *key)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        buckets = [r[0] for r in upd.select("bucket").distinct().collect()]
-        if not buckets:
+        touched = [r[0] for r in upd.select("bucket").distinct().collect()]
+        if not touched:
             table.commit(version, [])
             return
-        current = table.read().where(F.col("bucket").isin(buckets))
+        wanted = {str(b) for b in touched}
+        current = table.read(keep=lambda k: k[0] in wanted)
         kept = current.join(upd.select(*key), key, "left_anti")
-        table.replace(kept.unionByName(upd.select(*kept.columns)), version, [(b,) for b in buckets])
+        table.replace(kept.unionByName(upd.select(*kept.columns)), version, [(b,) for b in touched])
     finally:
         upd.unpersist()
 
 
 def _apply_batch(spark: SparkSession, layout: StreamLayout, files: DataFrame, lines: DataFrame, batch_id: int) -> None:
     version = batch_id + 1  # version 0 is left for an initial snapshot
-    store = feature_store(spark, layout.features)
+    store = feature_store(spark, layout.features, layout.feature_buckets)
     merge_lines(store, typed_lines(lines, files), version)
     parts = VersionedTable(spark, layout.partials, ["year", "month"], PARTIALS_SCHEMA)
     if not parts.is_committed(version):
@@ -128,7 +141,9 @@ def _apply_batch(spark: SparkSession, layout: StreamLayout, files: DataFrame, li
             cond = F.lit(False)
             for y, m in months:
                 cond = cond | ((F.col("year") == y) & (F.col("month") == m))
-            parts.replace(month_partials(read_store_features(store).where(cond)), version, months)
+            wanted = {(str(y), str(m)) for y, m in months}
+            rows = read_store_features_in(store, lambda k: (k[0], k[1]) in wanted)
+            parts.replace(month_partials(rows.where(cond)), version, months)
         else:
             parts.commit(version, [])
 
@@ -138,6 +153,8 @@ def start_feature_ingest(
     files: DataFrame,
     root: str,
     trigger: dict | None = None,
+    feature_buckets: int = 1,
+    derived_buckets: int = BUCKETS,
 ) -> list[StreamingQuery]:
     """Start the streaming jobs over a stream of raw price lines; returns the running queries.
 
@@ -145,9 +162,12 @@ def start_feature_ingest(
     files: the file table (path, feed_id), static.
     root: shared folder for the store, derived tables and checkpoints.
     trigger: DataStreamWriter.trigger keyword arguments, e.g. {"availableNow": True}.
+    feature_buckets / derived_buckets: series buckets within each month of the feature store, and
+    buckets of the per-series and per-file tables; raise them with the data volume so that a
+    micro-batch rewrites small slices. Fixed once the folder exists.
     """
     spark = lines.sparkSession
-    layout = StreamLayout(root.rstrip("/"))
+    layout = StreamLayout(root.rstrip("/"), feature_buckets, derived_buckets)
     trig = trigger or {"processingTime": "1 minute"}
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
@@ -175,7 +195,7 @@ def start_feature_ingest(
     latest_table = VersionedTable(spark, layout.latest, ["bucket"], LATEST_SCHEMA)
 
     def on_latest(df: DataFrame, batch_id: int) -> None:
-        upsert_by_bucket(latest_table, df, SERIES, batch_id + 1)
+        upsert_by_bucket(latest_table, df, SERIES, batch_id + 1, layout.derived_buckets)
 
     latest_q = (
         latest.writeStream.outputMode("update")
@@ -189,7 +209,7 @@ def start_feature_ingest(
     counts_table = VersionedTable(spark, layout.counts, ["bucket"], COUNTS_SCHEMA)
 
     def on_counts(df: DataFrame, batch_id: int) -> None:
-        upsert_by_bucket(counts_table, df, ["path"], batch_id + 1)
+        upsert_by_bucket(counts_table, df, ["path"], batch_id + 1, layout.derived_buckets)
 
     counts_q = (
         counts.writeStream.outputMode("update")
@@ -214,12 +234,16 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
 # -- reading the maintained outputs ---------------------------------------------------------------
 
 
-def streamed_features(spark: SparkSession, root: str) -> DataFrame:
-    return read_store_features(feature_store(spark, StreamLayout(root).features))
+def _store(spark: SparkSession, root: str, buckets: int):
+    return feature_store(spark, StreamLayout(root).features, buckets)
 
 
-def streamed_rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
-    store = feature_store(spark, StreamLayout(root).features)
+def streamed_features(spark: SparkSession, root: str, buckets: int = 1) -> DataFrame:
+    return read_store_features(_store(spark, root, buckets))
+
+
+def streamed_rolling_volatility(spark: SparkSession, root: str, buckets: int = 1) -> DataFrame:
+    store = _store(spark, root, buckets)
     return store.read().select(*KEY, "close", "return_pct", "rolling_volatility_pct")
 
 
@@ -232,8 +256,8 @@ def streamed_latest_close(spark: SparkSession, root: str) -> DataFrame:
     return VersionedTable(spark, StreamLayout(root).latest, ["bucket"], LATEST_SCHEMA).read().drop("bucket")
 
 
-def streamed_alerts(spark: SparkSession, root: str, threshold: float = 50.0) -> DataFrame:
-    store = feature_store(spark, StreamLayout(root).features)
+def streamed_alerts(spark: SparkSession, root: str, threshold: float = 50.0, buckets: int = 1) -> DataFrame:
+    store = _store(spark, root, buckets)
     return (
         store.read()
         .where(F.abs(F.col("return_pct")) >= threshold)

@@ -52,6 +52,22 @@ def test_only_touched_months_are_rewritten(spark, data_dir, tmp_out):
     assert 0 < len(months) < total
 
 
+def test_bucketed_store_rewrites_slices_and_ends_equal(spark, data_dir, tmp_out):
+    root = str(data_dir / "sf0.001")
+    typed = jobs.load_typed_lines(spark, root)
+    full = jobs.load_features(spark, root).select(*FEATURE_COLUMNS)
+    out = incremental.upsert_run(spark, typed, f"{tmp_out}/b", CUTOFF, "month", buckets=4)
+    assert same_rows(out, full)
+    table = incremental.feature_store(spark, f"{tmp_out}/b", 4)
+    assert table.partition_cols == ["year", "month", "bucket"]
+    assert all(len(k) == 3 for k in table.partition_versions())
+    try:
+        incremental.feature_store(spark, f"{tmp_out}/b", 8)
+        raise AssertionError("a different bucket count must be refused")
+    except ValueError:
+        pass
+
+
 def test_streaming_ingest_with_restart(spark, data_dir, tmp_out):
     root = str(data_dir / "sf0.001")
     lines = read_table(spark, root, "price_lines")
