@@ -54,3 +54,17 @@ def test_publish_round_trip_and_overwrite(spark, data_dir, tmp_out):
     assert {r.year for r in published.read_published(spark, out).select("year").distinct().collect()} == {2026}
     published.write_partitioned(f.limit(0), f"{tmp_out}/empty")
     assert published.read_published(spark, f"{tmp_out}/empty").count() == 0
+
+
+def test_one_day_delivered_many_times_is_combined_before_the_shuffle(spark):
+    """A single (feed, asset, date) repeated 60,000 times, as if one source resent it endlessly;
+    made-up values. The result is exact and the choice is combined map-side."""
+    from conftest import make_files, make_lines, ts
+
+    hot = [("Hot", "2021-01-02", 2.0, 1.0, float(i % 1000), ts("2021-01-03"), 7) for i in range(60000)]
+    rows = hot + [("Hot", "2021-01-01", 2.0, 1.0, 100.0), ("Hot", "2021-01-03", 2.0, 1.0, 50.0)]
+    lines = make_lines(spark, rows).repartition(8)
+    f = build_features(lines, make_files(spark, lines))
+    got = [(str(r.date), r.close, r.return_pct) for r in f.orderBy("date").collect()]
+    assert got == [("2021-01-01", 100.0, None), ("2021-01-02", 999.0, 899.0), ("2021-01-03", 50.0, -94.99)]
+    assert "partial_max" in f._jdf.queryExecution().executedPlan().toString()
