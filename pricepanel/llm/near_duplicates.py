@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.llm.storage import stored
@@ -23,8 +23,8 @@ BANDS, ROWS = 40, 6
 #: One bit of each of so many coordinates goes into the fingerprint. At similarity 0.8 about 13 of
 #: them differ, and more than FINGERPRINT_MOST at odds of 1 in a hundred million.
 FINGERPRINT_BITS, FINGERPRINT_MOST = 128, 34
-#: Members of a bucket that are compared with all others at a time: as many as keep this many pairs.
-BUCKET_PAIRS, BUCKET_PIVOTS = 4096, 64
+#: Counters that order shingles from rare to common; 1 MB whatever the corpus.
+COUNTERS = 1 << 18
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -152,6 +152,40 @@ def _similar(percent: int):
     return confirm
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of the texts fall on each counter."""
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    for batch in batches:
+        for part in slices(batch):
+            for shingles in shingle_sets(part.column("text")):
+                np.add.at(counts, (shingles % np.uint64(COUNTERS)).astype(np.int64), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_pydict({"counter": used, "n": counts[used]})
+
+
+def _rarest(counts: np.ndarray, percent: int):
+    """Gives each text's rarest shingles: so many that a similar text must have one of them."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                chosen = []
+                for shingles in shingle_sets(part.column("text")):
+                    order = np.lexsort((shingles, counts[(shingles % np.uint64(COUNTERS)).astype(np.int64)]))
+                    chosen.append(shingles[order[: len(shingles) * (100 - percent) // 100 + 1]].view(np.int64))
+                rare = pa.array(chosen, pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_pydict({"id": part.column("id"), "rare": rare})
+
+    return choose
+
+
+def _favourites(members: DataFrame) -> DataFrame:
+    """One pair (a, b) for each id in `members` (id, pivot): with the pivot it meets most often."""
+    votes = members.where("id != pivot").groupBy("id", "pivot").count()
+    best = votes.groupBy("id").agg(F.max(F.struct("count", F.bitwise_not("pivot").alias("complement"))).alias("best"))
+    return best.select(F.col("id").alias("a"), F.bitwise_not("best.complement").alias("b"))
+
+
 def group_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """The group of near-identical texts that each of `documents` (doc_id long, text) belongs to.
 
@@ -160,30 +194,29 @@ def group_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     without words are linked with nothing.
 
     Documents with equal sets count as one text. Texts that share a band of their sketches form a
-    bucket; only links between different groups matter, so each bucket's members are first compared
-    with its smallest one, and later with members outside the bucket's largest group, until each
-    bucket lies in one group or all its members were compared. No bucket is gathered in one place or
-    expanded into all pairs, whatever its size, and no candidate is left out.
+    bucket, and only links between different groups matter. So each text is first compared with the
+    smallest member of its buckets, then with the member that has most links. Buckets that still
+    span several groups are settled exactly: of two similar texts, each has one of the other's
+    rarest shingles, far enough up in the order from rare to common. No bucket is gathered in one
+    place or expanded into all pairs, whatever its size, and no candidate is left out.
 
     Columns: doc_id, n_shingles, component_id (the group's smallest doc_id), kept (whether it is this
     document). Rows that share a doc_id are one document, in one group. Rows without a doc_id are
     linked with nothing and kept, with a null component_id.
     """
-    sketches = stored(documents.select("doc_id", "text").mapInArrow(
-        _sketches, "doc_id long, n_shingles long, content binary, print_a long, print_b long, bands array<long>"), "sketches")
+    sketches = stored(
+        documents.select("doc_id", "text").mapInArrow(
+            _sketches, "doc_id long, n_shingles long, content binary, print_a long, print_b long, bands array<long>"
+        ),
+        "sketches",
+    )
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     texts = stored(filled.groupBy("content").agg(F.min("doc_id").alias("id")), "distinct-texts")
     kinds = filled.withColumnRenamed("doc_id", "id").join(texts, ["content", "id"]).dropDuplicates(["content", "id"])
-    prints = kinds.select("id", "n_shingles", "print_a", "print_b")
+    prints = stored(kinds.select("id", "n_shingles", "print_a", "print_b"), "fingerprints")
     rows = kinds.select("id", F.explode("bands").alias("band"))
-
     shared = rows.groupBy("band").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("members")).where("members > 1")
     buckets = stored(rows.join(shared.select("band", "pivot"), "band"), "buckets")
-    # round one: each text with the pivot it shares most bands with
-    votes = buckets.where("id != pivot").groupBy("id", "pivot").count()
-    favourite = votes.groupBy("id").agg(F.max(F.struct("count", F.bitwise_not("pivot").alias("p"))).alias("best"))
-    pairs = favourite.select(F.col("id").alias("a"), F.bitwise_not("best.p").alias("b"))
-
     members = buckets.select("id").distinct()
     wanted = stored(documents.select(F.col("doc_id").alias("id"), "text").join(members, "id", "left_semi"), "candidate-texts")
 
@@ -201,36 +234,47 @@ def group_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         text = lambda s: wanted.select(F.col("id").alias(s), F.col("text").alias(f"text_{s}"))
         return likely.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar(percent), "a long, b long")
 
-    links = stored(confirmed(pairs), "links")
-    left = buckets.select("band", "id")
-    while True:
-        roots = connected(links)
-        grouped = left.join(roots.withColumnRenamed("node", "id"), "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
-        split = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("members"))
-        left = stored(grouped.join(split.where("low != high").select("band", "members"), "band"), "split-buckets")
-        if left.isEmpty():
-            break
-        largest = left.groupBy("band", "root").count().groupBy("band").agg(F.max(F.struct("count", "root")).alias("most"))
-        turn = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("id"), "id"))
-        pivots = stored(
-            left.join(largest, "band")
-            .where(F.col("root") != F.col("most.root"))
-            .withColumn("turn", turn)
-            .where(F.col("turn") <= BUCKET_PIVOTS)
-            .where((F.col("turn") == 1) | (F.col("turn") * F.col("members") <= BUCKET_PAIRS))
-            .select("band", F.col("id").alias("pivot"), F.col("root").alias("pivot_root")),
-            "pivots",
-        )
-        met = left.join(pivots, "band").where("root != pivot_root")
-        pairs = met.select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct()
-        links = stored(links.union(confirmed(pairs)), "links")
-        left = left.join(pivots.withColumnRenamed("pivot", "id"), ["band", "id"], "left_anti").select("band", "id")
+    def still_split(roots: DataFrame) -> DataFrame:
+        """The members (band, id, root) of buckets that span several groups."""
+        grouped = buckets.join(roots.withColumnRenamed("node", "id"), "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
+        split = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        return grouped.join(split.select("band"), "band")
+
+    links = stored(confirmed(_favourites(buckets)), "links")
+    split = stored(still_split(connected(links)), "split-buckets")
+    degree = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("id")).count()
+    ranked = split.join(degree, "id", "left").select("band", "id", "root", F.coalesce("count", F.lit(0)).alias("links"))
+    hubs = ranked.groupBy("band").agg(F.max(F.struct("links", F.bitwise_not("id").alias("complement"), "root")).alias("hub"))
+    apart = split.join(hubs, "band").where(F.col("root") != F.col("hub.root"))
+    links = stored(links.union(confirmed(_favourites(apart.select("id", F.bitwise_not("hub.complement").alias("pivot"))))), "links")
+
+    split = stored(still_split(connected(links)).select("id", "root").distinct(), "split-texts")
+    unsettled = stored(wanted.join(split.select("id"), "id", "left_semi"), "unsettled-texts")
+    counts = np.zeros(COUNTERS, dtype=np.int32)
+    table = unsettled.mapInArrow(_counted, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counts[table["counter"]] = np.minimum(table["n"], np.iinfo(np.int32).max)
+    rare = (
+        unsettled.mapInArrow(_rarest(counts, percent), "id long, rare array<long>")
+        .join(split, "id")
+        .join(prints.select("id", "n_shingles"), "id")
+        .select("id", "root", "n_shingles", F.posexplode("rare").alias("place", "shingle"))
+    )
+    side = lambda s: rare.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "root", "n_shingles", "place")))
+    rest = F.least(F.col("n_shingles_a") - F.col("place_a"), F.col("n_shingles_b") - F.col("place_b"))
+    meeting = (F.col("id_a") > F.col("id_b")) & (F.col("root_a") != F.col("root_b"))
+    # the first common shingle leaves at most `rest` common ones, itself included
+    enough = (100 + percent) * rest >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+    left, right = side("a").withColumnRenamed("shingle", "key"), side("b")
+    pairs = left.join(right, (F.col("key") == F.col("shingle")) & meeting & enough).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    roots = connected(stored(links.union(confirmed(pairs)), "links"))
 
     component = texts.join(roots.withColumnRenamed("node", "id"), "id", "left").select("content", F.coalesce("root", "id").alias("component_id"))
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return sketches.join(component, "content", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id")
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return (
+        sketches.join(component, "content", "left")
+        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id"))
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    )
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
