@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.llm.storage import stored
-from pricepanel.llm.tokens import REMEMBERED_WORDS, slices
+from pricepanel.llm.tokens import slices
 
 #: Character sequences tried for a word that no language knows, longest first.
 LENGTHS = (5, 4, 3, 2, 1)
 UNKNOWN = "und"
+#: Words whose scores a worker remembers, to bound its memory.
+REMEMBERED_WORDS = 500_000
 LETTERS = re.compile(r"[^\W\d_]+")
 Model = tuple[list[str], dict[str, np.ndarray]]
 
