@@ -1,41 +1 @@
 """Column-level building blocks: parsing, labels, rounded statistics."""
-
-from pricepanel.functions.columns import (
-    DAY_NAMES_PT,
-    MONTH_NAMES_PT,
-    asset_of,
-    day_name,
-    file_name_of,
-    month_name,
-    nan_to_null,
-    parse_date_text,
-    pct_change,
-)
-from pricepanel.functions.stats import (
-    covariance_samp,
-    exact_mean,
-    mean_2dp,
-    pearson,
-    return_profile,
-    slope,
-    stddev_2dp,
-)
-
-__all__ = [
-    "DAY_NAMES_PT",
-    "MONTH_NAMES_PT",
-    "asset_of",
-    "covariance_samp",
-    "day_name",
-    "exact_mean",
-    "file_name_of",
-    "mean_2dp",
-    "month_name",
-    "nan_to_null",
-    "parse_date_text",
-    "pct_change",
-    "pearson",
-    "return_profile",
-    "slope",
-    "stddev_2dp",
-]

@@ -80,7 +80,7 @@ def drop_incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_invalid_lines(spark: SparkSession, root: str) -> DataFrame:
-    return tables.quarantine_invalid_lines(tables.read_table(spark, root, "price_lines"))
+    return tables.write_quarantine(tables.read_table(spark, root, "price_lines"), scratch_path(spark, "quarantine"))
 
 
 def union_panels(spark: SparkSession, root: str) -> DataFrame:

@@ -281,7 +281,7 @@ GROUP BY a.feed_id, a.asset, b.asset HAVING count(*) >= 30"""
 
 
 def comovement_components(
-    features: DataFrame, threshold: float = 0.8, min_pairs: int = 30, max_iterations: int = 10_000
+    features: DataFrame, threshold: float = 0.8, min_pairs: int = 30
 ) -> DataFrame:
     """Per feed, each asset's component in the graph whose edges join pairs with correlation >= threshold.
 
@@ -289,7 +289,7 @@ def comovement_components(
     propagated as distributed joins (each node takes the smallest label among itself and its
     neighbours, then jumps to its label's label) until no label changes, checkpointed every round so
     lineage stays short. Pointer jumping settles in a number of rounds logarithmic in the longest
-    path; reaching `max_iterations` raises instead of returning unsettled labels.
+    path; labels only ever get smaller, so they do settle.
     """
     pairs = pairwise_return_correlation(features, min_pairs)
     edges = pairs.where(F.col("correlation") >= threshold).select(
@@ -298,11 +298,7 @@ def comovement_components(
     edges = reliable_checkpoint(edges.unionByName(edges.select("feed_id", F.col("dst").alias("src"), F.col("src").alias("dst"))))
     nodes = features.select("feed_id", F.col("asset").alias("node")).distinct()
     labels = reliable_checkpoint(nodes.withColumn("label", F.col("node")))
-    rounds = 0
     while True:
-        rounds += 1
-        if rounds > max_iterations:
-            raise RuntimeError(f"labels did not settle within {max_iterations} rounds")
         offered = (
             edges.join(labels.withColumnRenamed("node", "src"), ["feed_id", "src"])
             .groupBy("feed_id", F.col("dst").alias("node"))

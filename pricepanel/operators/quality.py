@@ -184,7 +184,7 @@ ARRIVAL_LAG_STATS_SQL = TYPED_SQL + (
 
 
 def _fold(c):
-    return F.lower(F.trim(c))
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 def _differs(x, y):
@@ -211,8 +211,8 @@ NAME_SYMBOL_MISMATCH_SQL = (
     f"LEFT JOIN assets a ON a.asset = {dsql.asset('l.path')}) "
     "SELECT path, count(*) AS lines, "
     "count(*) FILTER (WHERE coalesce(name <> display_name, true)) AS name_exact_mismatch, "
-    "count(*) FILTER (WHERE coalesce(lower(trim(name)) <> lower(trim(display_name)), true)) AS name_folded_mismatch, "
-    "count(*) FILTER (WHERE coalesce(lower(trim(symbol)) <> lower(trim(asym)), true)) AS symbol_folded_mismatch "
+    "count(*) FILTER (WHERE coalesce(lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) <> lower(regexp_replace(display_name, '^\\s+|\\s+$', '', 'g')), true)) AS name_folded_mismatch, "
+    "count(*) FILTER (WHERE coalesce(lower(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) <> lower(regexp_replace(asym, '^\\s+|\\s+$', '', 'g')), true)) AS symbol_folded_mismatch "
     "FROM t GROUP BY path"
 )
 

@@ -25,7 +25,7 @@ def coerce_price_types(lines: DataFrame) -> DataFrame:
         "line_no",
         "arrived_at",
         parse_date_text("date").alias("date"),
-        *[F.col(c).cast("double").alias(c) for c in NUMERIC_FIELDS],
+        *[F.col(c).try_cast("double").alias(c) for c in NUMERIC_FIELDS],
     )
 
 
@@ -81,19 +81,16 @@ def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, bad
 
 
-def quarantine_invalid_lines(lines: DataFrame) -> DataFrame:
-    """The lines cleaning would drop, each with its reason; repeats are separate rows."""
-    return split_quarantine(lines)[1]
+def write_quarantine(lines: DataFrame, path: str) -> DataFrame:
+    """Write clean and quarantined lines to `path`, as `state=clean` and `state=quarantined`; return the latter.
 
-
-def write_quarantine(lines: DataFrame, clean_path: str, quarantine_path: str, mode: str = "overwrite") -> None:
-    """Write clean lines and quarantined lines (with reasons) to two Parquet folders.
-
-    Both come from one pass over the input: the lines are tagged once and split by the tag.
+    Both come from one pass over the input. Quarantined lines carry their reason; repeats are separate rows.
     """
-    clean, bad = split_quarantine(lines)
-    clean.write.mode(mode).parquet(clean_path)
-    bad.write.mode(mode).parquet(quarantine_path)
+    tagged = lines.withColumn("reason", quarantine_reason())
+    state = F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
+    tagged.withColumn("state", state).write.partitionBy("state").parquet(path)
+    written = lines.sparkSession.read.schema(tagged.withColumn("state", state).schema).parquet(path)
+    return written.where("state = 'quarantined'").select("path", "line_no", "arrived_at", "date", "close", "reason")
 
 
 def union_panels(*panels: DataFrame) -> DataFrame:

@@ -40,11 +40,19 @@ class VersionedTable:
         fs, p = self._fs(f"{self.path}/{COMMITS}")
         if not fs.exists(p):
             return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit())
+        named = sorted(int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit())
+        return [version for version in named if self.is_committed(version)]
 
     def is_committed(self, version: int) -> bool:
+        """Whether a complete marker names the version; an empty or cut-off one doesn't count."""
         fs, p = self._fs(f"{self.path}/{COMMITS}/{version}")
-        return bool(fs.exists(p))
+        if not fs.exists(p):
+            return False
+        try:
+            self._marker(version)
+        except ValueError:
+            return False
+        return True
 
     def commit(self, version: int, partitions: list[tuple] | None = None) -> None:
         """Make the attempt written by `write(..., version)` visible for `partitions` (values as
@@ -53,10 +61,18 @@ class VersionedTable:
             "attempt": self._pending.get(version, ""),
             "partitions": None if partitions is None else sorted([str(v) for v in t] for t in partitions),
         }
-        fs, p = self._fs(f"{self.path}/{COMMITS}/{version}")
-        out = fs.create(p, False)
+        fs, draft = self._fs(f"{self.path}/{COMMITS}/_{version}_{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
         out.write(bytearray(json.dumps(body).encode("utf-8")))
         out.close()
+        # the marker gets its name when it is complete; an unreadable one in its place is replaced
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        rename = getattr(hadoop, "Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        draft = fs.makeQualified(draft)
+        context = hadoop.FileContext.getFileContext(draft.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        context.rename(draft, hadoop.Path(draft.getParent(), str(version)), options)
 
     def _marker(self, version: int) -> dict:
         fs, p = self._fs(f"{self.path}/{COMMITS}/{version}")

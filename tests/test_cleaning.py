@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import make_files, make_lines, ts
+from price_rows import make_files, make_lines, ts
 from pricepanel.functions.columns import parse_date_text
 from pricepanel.functions.stats import mean_2dp
 from pricepanel.operators.features import build_features
@@ -68,7 +68,7 @@ def test_rounding_half_away_from_zero(spark):
     assert got == {1: 0.02, 2: -0.02}
 
 
-def test_quarantine_split_is_exhaustive(spark):
+def test_quarantine_split_is_exhaustive(spark, tmp_out):
     lines = make_lines(spark, [
         ("A", "2021-01-01", 1.0, 1.0, 1.0),
         ("A", "01/02/2021", 1.0, 1.0, 1.0),
@@ -79,6 +79,9 @@ def test_quarantine_split_is_exhaustive(spark):
     clean, bad = tables.split_quarantine(lines)
     assert clean.count() == 2
     assert sorted(r.reason for r in bad.collect()) == ["bad_date", "bad_date", "no_close"]
+    path = f"{tmp_out}/lines"
+    assert sorted(map(repr, tables.write_quarantine(lines, path).collect())) == sorted(map(repr, bad.collect()))
+    assert spark.read.parquet(f"{path}/state=clean").count() == 2
 
 
 def test_union_panels_by_name(spark):

@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import make_files, make_lines
+from price_rows import make_files, make_lines
 from pricepanel.operators import comovement, seasonality, summary, volatility
 from pricepanel.operators.features import build_features
 

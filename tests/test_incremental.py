@@ -6,6 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+import pytest
+
+from pricepanel.sources.versioned import VersionedTable
 from pricepanel import jobs
 from pricepanel.operators.features import FEATURE_COLUMNS
 from pricepanel.plans import incremental
@@ -97,3 +100,15 @@ def test_streaming_ingest_with_restart(spark, data_dir, tmp_out):
     assert same_rows(ingest.streamed_latest_close(spark, out), latest)
     alerts = full.where(F.abs("return_pct") >= 50).select("feed_id", "asset", "date", "close", "prev_close", "return_pct")
     assert same_rows(ingest.streamed_alerts(spark, out), alerts)
+
+
+@pytest.mark.parametrize("left", [b"", b'{"attempt": "ab'])
+def test_a_cut_off_marker_does_not_commit(spark, tmp_out, left):
+    table = VersionedTable(spark, f"{tmp_out}/table", ["year"], "value long")
+    rows = spark.createDataFrame([(1, 2020), (2, 2021)], "value long, year int")
+    table.replace(rows, 1)
+    with open(f"{tmp_out}/table/_commits/2", "wb") as marker:
+        marker.write(left)
+    assert table.committed_versions() == [1] and table.read().count() == 2
+    table.replace(rows.where("year = 2021").selectExpr("value + 10 AS value", "year"), 2, [(2021,)])
+    assert sorted(r.value for r in table.read().collect()) == [1, 12]

@@ -64,8 +64,27 @@ def test_strict_read_report_and_failure(spark, folder):
     report = {r.path: (r.lines, r.bad_lines) for r in price_csv.strict_read_report(spark, folder).collect()}
     assert report["feeds/fd1/coin_Alpha.csv"] == (5, 1)
     assert report["feeds/fd1/coin_Zero.csv"] == (0, 0) and report["feeds/fd1/coin_Empty.csv"] == (0, 0)
-    with pytest.raises(Exception):
-        price_csv.strict_read(spark, folder).collect()
+    for read in (lambda df: df.collect(), lambda df: df.count(), lambda df: df.select("close").collect()):
+        with pytest.raises(Exception):
+            read(price_csv.strict_read(spark, folder))
+
+
+def test_strict_read_of_clean_files(spark, tmp_out):
+    write(tmp_out, "feeds/fd1/coin_A.csv", HEADER + "1,A,A,2021-01-29,2,1,1,NaN,5,5\n2,A,A,,,,,,,\n")
+    assert price_csv.strict_read(spark, tmp_out).count() == 2
+
+
+def test_lines_survive_another_split_size_after_the_first_scan(spark, tmp_out):
+    write(tmp_out, "feeds/fd1/coin_A.csv", HEADER + "".join(f"{i},A,A,2021-01-01,1,1,1,{i},1,1\n" for i in range(2, 5002)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        lines = price_csv.read_price_csv(spark, [f"{tmp_out}/feeds/fd1/coin_A.csv"])
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+        rows = lines.select("line_no", "sno").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 5000 and all(r.line_no == r.sno for r in rows)
 
 
 def test_manifest_exact_names_and_status(spark, folder):

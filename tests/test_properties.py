@@ -59,7 +59,7 @@ def test_publish_round_trip_and_overwrite(spark, data_dir, tmp_out):
 def test_one_day_delivered_many_times_is_combined_before_the_shuffle(spark):
     """A single (feed, asset, date) repeated 60,000 times, as if one source resent it endlessly;
     made-up values. The result is exact and the choice is combined map-side."""
-    from conftest import make_files, make_lines, ts
+    from price_rows import make_files, make_lines, ts
 
     hot = [("Hot", "2021-01-02", 2.0, 1.0, float(i % 1000), ts("2021-01-03"), 7) for i in range(60000)]
     rows = hot + [("Hot", "2021-01-01", 2.0, 1.0, 100.0), ("Hot", "2021-01-03", 2.0, 1.0, 50.0)]
