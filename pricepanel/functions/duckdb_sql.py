@@ -86,14 +86,10 @@ FROM price_lines l JOIN price_files f ON l.path = f.path
 # The feature table: one line per feed, asset and date, then lag, returns and calendar labels.
 FEATURES = f"""
 WITH typed AS ({TYPED_LINES}),
-tied AS (
-  SELECT * FROM typed WHERE date IS NOT NULL AND close IS NOT NULL
-  QUALIFY rank() OVER (PARTITION BY feed_id, asset, date ORDER BY arrived_at DESC, line_no DESC, close DESC) = 1
-),
 winners AS (
-  SELECT feed_id, asset, date, max(sno) AS sno, max(name) AS name, max(symbol) AS symbol, max(high) AS high,
-         max(low) AS low, max(open) AS open, max(close) AS close, max(volume) AS volume, max(marketcap) AS marketcap
-  FROM tied GROUP BY feed_id, asset, date
+  SELECT * FROM typed WHERE date IS NOT NULL AND close IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY feed_id, asset, date ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in
+    ("arrived_at", "line_no", "close", "high", "low", "open", "volume", "marketcap", "sno", "name", "symbol"))}) = 1
 ),
 lagged AS (
   SELECT *, lag(close) OVER (PARTITION BY feed_id, asset ORDER BY date) AS prev_close FROM winners

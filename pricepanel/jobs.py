@@ -11,9 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.operators import comovement, features as feat, learning, quality, seasonality, summary, volatility
+from pricepanel.operators import (
+    comovement, evidence, features as feat, learning, market, quality, seasonality, summary, volatility,
+)
 from pricepanel.operators.comovement import DEFAULT_BENCHMARK
-from pricepanel.plans import incremental
+from pricepanel.plans import incremental, scheduled
 from pricepanel.session import scratch_path
 from pricepanel.sources import manifest, price_csv, published, tables
 
@@ -144,6 +146,14 @@ def approx_monthly_median_return(spark: SparkSession, root: str) -> DataFrame:
     return quality.approx_monthly_median_return(load_features(spark, root))
 
 
+def seasonality_significance(spark: SparkSession, root: str) -> DataFrame:
+    return evidence.seasonality_significance(load_features(spark, root))
+
+
+def seasonal_strategy_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return evidence.seasonal_strategy_backtest(load_features(spark, root))
+
+
 # Volatility and extremes
 
 
@@ -195,6 +205,14 @@ def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
     return volatility.max_drawdown(load_features(spark, root))
 
 
+def drawdown_recovery(spark: SparkSession, root: str) -> DataFrame:
+    return volatility.drawdown_recovery(load_features(spark, root))
+
+
+def extreme_move_aftermath(spark: SparkSession, root: str) -> DataFrame:
+    return evidence.extreme_move_aftermath(load_features(spark, root), 50.0, 30)
+
+
 def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return volatility.approx_return_quantiles(load_features(spark, root))
 
@@ -238,6 +256,17 @@ def comovement_components(spark: SparkSession, root: str) -> DataFrame:
     return comovement.comovement_components(load_features(spark, root), 0.8, 30)
 
 
+# The market as a whole
+
+
+def market_cap_index(spark: SparkSession, root: str) -> DataFrame:
+    return market.market_cap_index(load_features(spark, root))
+
+
+def cross_currency_close(spark: SparkSession, root: str) -> DataFrame:
+    return market.cross_currency_close(load_features(spark, root), tables.read_table(spark, root, "feeds"), "USD")
+
+
 # Summaries and rollups
 
 
@@ -367,6 +396,16 @@ def incremental_feature_upsert(
     return incremental.upsert_run(spark, load_typed_lines(spark, root), path, INCREMENTAL_CUTOFF, period)
 
 
+def scheduled_update_runs(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Do the monthly runs from January 2026 on and return the reports that they filed."""
+    return scheduled.scheduled_update_runs(
+        tables.read_table(spark, root, "price_lines"),
+        tables.read_table(spark, root, "price_files"),
+        path or scratch_path(spark, "scheduled"),
+        INCREMENTAL_CUTOFF,
+    )
+
+
 # Learned groupings
 
 

@@ -4,7 +4,7 @@ build_features turns typed price lines into one row per (feed_id, asset, date):
 
 1. drop lines without a readable date or close (before the lag, so a return spans dropped days);
 2. keep one line per (feed_id, asset, date): latest arrived_at, then largest line_no, then largest
-   close. This is an aggregation with a map-side partial step, so a key delivered many times is
+   fields (see LINE_ORDER). This is an aggregation with a map-side partial step, so a key delivered many times is
    collapsed before the shuffle instead of landing whole in one task;
 3. lag the close within each series (feed_id, asset) by date. A series holds at most one row per
    calendar day, so window partitions stay bounded by the date span whatever the data volume;
@@ -22,6 +22,8 @@ from pricepanel.sources.tables import drop_incomplete, typed_lines
 
 SERIES = ["feed_id", "asset"]
 KEY = ["feed_id", "asset", "date"]
+#: What decides between several lines of one day; the largest wins, NULL being lowest.
+LINE_ORDER = ["arrived_at", "line_no", "close", "high", "low", "open", "volume", "marketcap", "sno", "name", "symbol"]
 LINE_FIELDS = ["sno", "name", "symbol", "high", "low", "open", "close", "volume", "marketcap"]
 
 FEATURE_COLUMNS = [
@@ -37,20 +39,22 @@ def series_window() -> Window:
 
 
 def latest_line_per_day(typed: DataFrame) -> DataFrame:
-    """One line per (feed_id, asset, date): latest arrived_at, then largest line_no, then largest close.
+    """One whole line per (feed_id, asset, date): the largest in LINE_ORDER.
 
-    Each other field is taken from that line; copies that tie on all three are merged field by
-    field, keeping the largest value present (NULL only when every tied copy has NULL), so the
-    result never depends on input order. Every field is its own aggregate, so a report that needs
-    only a few fields reads and shuffles only those. Keeps arrived_at and line_no of the winner so
-    later merges can apply the same preference.
+    The largest line begins with the largest first fields, so reports that need only the close, or
+    only the close and the day's extremes, compare, read and shuffle no further fields. Keeps
+    arrived_at and line_no so later merges can apply the same preference.
     """
-    order = F.struct("arrived_at", "line_no", "close")
-    picks = [F.max(order).alias("_w")] + [
-        F.max_by(c, F.struct("arrived_at", "line_no", "close", c)).alias(c) for c in LINE_FIELDS if c != "close"
-    ]
-    return typed.groupBy(*KEY).agg(*picks).select(
-        *KEY, "_w.arrived_at", "_w.line_no", *[F.col("_w.close") if c == "close" else F.col(c) for c in LINE_FIELDS]
+    closing, extremes = LINE_ORDER[:3], LINE_ORDER[:5]
+    source = {c: "_line" for c in LINE_ORDER} | {c: "_extremes" for c in extremes} | {c: "_closing" for c in closing}
+    return (
+        typed.groupBy(*KEY)
+        .agg(
+            F.max(F.struct(*closing)).alias("_closing"),
+            F.max(F.struct(*extremes)).alias("_extremes"),
+            F.max(F.struct(*LINE_ORDER)).alias("_line"),
+        )
+        .select(*KEY, *[F.col(f"{source[c]}.{c}") for c in ("arrived_at", "line_no", *LINE_FIELDS)])
     )
 
 

@@ -23,6 +23,7 @@ from pricepanel.functions.stats import pearson
 from pricepanel.operators.comovement import DEFAULT_BENCHMARK, align_to_benchmark
 from pricepanel.operators.features import SERIES
 from pricepanel.operators.volatility import asset_summary
+from pricepanel.session import reliable_checkpoint
 
 
 def _signed_log(c):
@@ -43,6 +44,8 @@ def volatility_regime_clusters(features: DataFrame, k: int = 4, seed: int = 7) -
         *SERIES, "volatility_pct", "mean_return_pct",
         _signed_log(F.col("volatility_pct")).alias("lv"), _signed_log(F.col("mean_return_pct")).alias("lm"),
     )
+    # Fitting reads its input many times; the daily rows behind it are summarised once.
+    data = reliable_checkpoint(data)
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=["lv", "lm"], outputCol="raw"),
@@ -121,6 +124,7 @@ def asset_category_classifier(features: DataFrame, assets: DataFrame, benchmark:
     confidence, labelled.
     """
     rows = asset_behaviour(features, benchmark).join(assets.select("asset", "category"), "asset", "left")
+    rows = reliable_checkpoint(rows)  # one row per asset, read many times while fitting
     labelled = rows.where(F.col("category").isNotNull())
     model = train_category_model(labelled)
     return predict_categories(model, rows).select(

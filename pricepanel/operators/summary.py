@@ -40,8 +40,7 @@ def _ohlcv(features: DataFrame, *period: str | F.Column) -> DataFrame:
         F.min("low").alias("low"),
         F.min(F.struct("date", "open"))["open"].alias("open"),
         F.max(F.struct("date", "close"))["close"].alias("close"),
-        # Exact decimal sum, so the total does not depend on how rows are split across tasks.
-        F.sum(F.col("volume").cast("decimal(38,18)")).cast("double").alias("volume"),
+        F.sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("days"),
     )
 
@@ -55,7 +54,7 @@ def monthly_ohlcv_rollup(features: DataFrame) -> DataFrame:
 
 MONTHLY_OHLCV_ROLLUP_SQL = dsql.over_features(
     "SELECT feed_id, asset, year, month, max(high) AS high, min(low) AS low, arg_min_null(open, date) AS open, "
-    "arg_max_null(close, date) AS close, CAST(sum(CAST(CAST(volume AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) AS volume, count(*) AS days FROM features "
+    "arg_max_null(close, date) AS close, sum(volume) AS volume, count(*) AS days FROM features "
     "GROUP BY feed_id, asset, year, month"
 )
 
@@ -70,6 +69,6 @@ def weekly_ohlcv_rollup(features: DataFrame) -> DataFrame:
 
 WEEKLY_OHLCV_ROLLUP_SQL = dsql.over_features(
     "SELECT feed_id, asset, CAST(date_trunc('week', date) AS DATE) AS week_start, max(high) AS high, "
-    "min(low) AS low, arg_min_null(open, date) AS open, arg_max_null(close, date) AS close, CAST(sum(CAST(CAST(volume AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) AS volume, "
+    "min(low) AS low, arg_min_null(open, date) AS open, arg_max_null(close, date) AS close, sum(volume) AS volume, "
     "count(*) AS days FROM features GROUP BY feed_id, asset, week_start"
 )

@@ -282,6 +282,33 @@ FROM trough t"""
 )
 
 
+def drawdown_recovery(features: DataFrame) -> DataFrame:
+    """Every fall of a series' positive closes below an earlier peak, and how long it took to recover.
+
+    A fall lasts from the last date at the peak to the first later close at or above it. Its recovery
+    is counted in days from its lowest close; both are NULL while the series is still under water.
+
+    Columns: feed_id, asset, peak_date, trough_date, recovery_date, drawdown_pct, recovery_days.
+    """
+    before = F.max("close").over(series_window().rowsBetween(Window.unboundedPreceding, -1))
+    rows = features.where(F.col("close") > 0).select(*KEY, "close", F.coalesce(F.col("close") >= before, F.lit(True)).alias("at_peak"))
+    peak_date = F.max(F.when(F.col("at_peak"), F.col("date"))).over(series_window().rowsBetween(Window.unboundedPreceding, 0))
+    falls = (
+        rows.withColumn("peak_date", peak_date)
+        .groupBy(*SERIES, "peak_date")
+        .agg(F.max("close").alias("peak"), F.min(F.when(~F.col("at_peak"), F.struct("close", "date"))).alias("trough"))
+        .withColumn("recovery_date", F.lead("peak_date").over(Window.partitionBy(*SERIES).orderBy("peak_date")))
+    )
+    return falls.where("trough is not null").select(
+        *SERIES,
+        "peak_date",
+        F.col("trough.date").alias("trough_date"),
+        "recovery_date",
+        F.round((F.col("peak") - F.col("trough.close")) / F.col("peak") * 100, 2).alias("drawdown_pct"),
+        F.date_diff("recovery_date", "trough.date").alias("recovery_days"),
+    )
+
+
 def approx_return_quantiles(features: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of each series' returns (values from the data).
 

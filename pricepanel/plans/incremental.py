@@ -150,13 +150,18 @@ def arrival_batches(
 ) -> tuple[DataFrame, list[DataFrame]]:
     """(lines before cutoff, later lines split by `period` of arrival ('day', 'month', 'quarter'...)).
 
-    The period list comes from a small aggregate; each batch is a filter on the same input.
+    The period list comes from a small aggregate; each batch is a range of arrival times, which the
+    scan can skip files by.
     """
     before = typed.where(F.col("arrived_at") < F.lit(cutoff))
     after = typed.where(F.col("arrived_at") >= F.lit(cutoff))
     start = F.date_trunc(period, F.col("arrived_at"))
     starts = sorted(r[0] for r in after.select(start.alias("s")).distinct().collect())
-    return before, [after.where(start == F.lit(s)) for s in starts]
+    arrived = F.col("arrived_at")
+    return before, [
+        after.where((arrived >= F.lit(s)) & (arrived < F.lit(end) if end else F.lit(True)))
+        for s, end in zip(starts, [*starts[1:], None])
+    ]
 
 
 def upsert_run(

@@ -73,7 +73,8 @@ def analysis_run(
     features = feat.add_features(feat.latest_line_per_day(typed.where(F.col("date").isNotNull() & F.col("close").isNotNull())))
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        run = AnalysisRun(features, price_csv.file_status(flagged, panel), reports_of(features, benchmark))
+        status = price_csv.file_status(flagged, panel)
+        run = AnalysisRun(features, status, reports_of(features, benchmark) | {"source_file_status": status})
         if output:
             write_partitioned(features, output, max_records_per_file=max_records_per_file)
         yield run

@@ -39,6 +39,13 @@ def _norm(v):
     return v
 
 
+def _same(got, expected) -> bool:
+    """Equal, but for the last digits of floating-point sums, which depend on the order of summing."""
+    if isinstance(got, float) and isinstance(expected, float):
+        return math.isclose(got, expected, rel_tol=1e-12, abs_tol=1e-9)
+    return got == expected
+
+
 def rows_of_spark(df) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
@@ -64,7 +71,7 @@ def compare(df, con, sql: str, ordered: bool = False) -> list[str]:
         got, expected = sorted(got, key=_key), sorted(expected, key=_key)
     if len(got) != len(expected):
         problems.append(f"rows {len(got)} != {len(expected)}")
-    bad = [(g, e) for g, e in zip(got, expected) if g != e]
+    bad = [(g, e) for g, e in zip(got, expected) if not all(map(_same, g, e))]
     if bad:
         problems.append(f"{len(bad)} differing rows, first: {bad[:3]}")
     return problems
