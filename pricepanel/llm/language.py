@@ -36,7 +36,8 @@ def fit_languages(labelled: DataFrame, documents: int = 5000, entries: int = 10_
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = labelled.groupBy("lang").count()
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    read = labelled.join(counts, "lang").where(share * F.col("count") < documents)
+    # one row for each language: the texts of a common one stay spread over tasks
+    read = labelled.join(F.broadcast(counts), "lang").where(share * F.col("count") < documents)
     words = (
         read.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
         .groupBy("lang", "word")
