@@ -6,11 +6,11 @@ preference as build_features (latest arrived_at, then line_no, then close).
 
 merge_lines(batch):
 1. keep the batch's best line per (feed_id, asset, date) (partial aggregation, skew-safe);
-2. take the current rows of the series the batch touches, add the batch's lines, keep the best
-   line per day again and recompute those series' features (a changed or new day also changes the
-   next day's prev_close and return);
-3. compare with the current rows: the months holding any changed row are rewritten whole (rows of
-   untouched series copied, touched series replaced) as the batch's version, then committed.
+2. find the months around the batch's dates that hold each touched series' next and last 30 rows: a
+   new or changed day alters no row further on, and its own row needs none further back. This
+   reads the series' names alone; only the months found are read with all columns;
+3. add the batch's lines there, keep the best line per day again and recompute the features;
+4. the months holding any changed row are rewritten whole as the batch's version, then committed.
 
 Merging is idempotent (the preference is a maximum), so rerunning a batch, or rerunning after a
 stop at any point, yields the same table.
@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricepanel.operators.features import FEATURE_COLUMNS, KEY, LINE_FIELDS, SERIES, add_features, latest_line_per_day
@@ -84,55 +84,84 @@ def merge_lines(table: VersionedTable, typed: DataFrame, version: int) -> list[t
     """
     if table.is_committed(version):
         return []
-    if not table.committed_versions():
+    if table.newest_version() is None:
         # Nothing published yet: the batch is the whole table.
         publish_initial(table, typed, version)
         return months_of_version(table, version)
-    current = table.read()
-    # The batch's winners feed both the touched-series list and the merge: computed once.
+    # The batch's winners serve the search for months and the merge: computed once.
     batch = latest_line_per_day(drop_incomplete(typed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _merge_winners(table, current, batch, version)
+        return _merge_winners(table, batch, version)
     finally:
         batch.unpersist()
 
 
-def _merge_winners(table: VersionedTable, current: DataFrame, batch: DataFrame, version: int) -> list[tuple]:
-    touched = batch.select(*SERIES).distinct()
-    old = current.join(touched, SERIES, "left_semi")
-    old_lines = old.select(*KEY, "arrived_at", "line_no", *LINE_FIELDS)
-    merged = latest_line_per_day(old_lines.unionByName(batch.select(*KEY, "arrived_at", "line_no", *LINE_FIELDS)))
-    # Used twice (change detection and the write); kept in memory/disk for this batch only.
-    # Recomputing it after a lost executor gives the same rows, the inputs being fixed files.
-    fresh = _features_with_lineage(merged, table).persist(StorageLevel.MEMORY_AND_DISK)
+def _month_number(year: Column, month: Column) -> Column:
+    return year * 12 + month
+
+
+def months_needed(table: VersionedTable, batch: DataFrame) -> DataFrame:
+    """The partitions to read for each series of `batch`: those between its first and last date there,
+    and on either side as many as hold ROLLING_WINDOW rows of the series."""
+    first, last = F.min("date"), F.max("date")
+    spans = batch.groupBy(*SERIES).agg(
+        _month_number(F.year(first), F.month(first)).alias("first"), _month_number(F.year(last), F.month(last)).alias("last")
+    )
+    cols = table.partition_cols
+    held = table.read().select(*SERIES, *cols).groupBy(*SERIES, *cols).count().join(spans, SERIES)
+    number = _month_number(F.col("year"), F.col("month"))
+    away = F.greatest(F.col("first") - number, number - F.col("last"), F.lit(0))
+    outward = Window.partitionBy(*SERIES, "earlier").orderBy("away").rowsBetween(Window.unboundedPreceding, -1)
+    nearer = F.sum(F.when(F.col("away") > 0, F.col("count"))).over(outward)
+    return (
+        held.withColumns({"away": away, "earlier": number < F.col("first")})
+        .withColumn("nearer", F.coalesce(nearer, F.lit(0)))
+        .where(F.col("nearer") < ROLLING_WINDOW)
+        .select(*SERIES, *cols)
+    )
+
+
+def _partitions(rows: DataFrame, cols: list[str]) -> list[tuple]:
+    """The partitions present in `rows`: at most months x buckets."""
+    return sorted(tuple(r) for r in rows.select(*cols).distinct().collect())
+
+
+def _read_partitions(table: VersionedTable, partitions: list[tuple]) -> DataFrame:
+    wanted = {tuple(str(v) for v in p) for p in partitions}
+    return table.read(keep=lambda key: key in wanted).select(*_columns(table))
+
+
+def _merge_winners(table: VersionedTable, batch: DataFrame, version: int) -> list[tuple]:
+    cols = table.partition_cols
+    needed = months_needed(table, batch).persist(StorageLevel.MEMORY_AND_DISK)
+    # Used twice (the list of partitions and the write); recomputing it after a lost executor gives
+    # the same rows, the inputs being fixed files.
+    changed = None
     try:
-        cols = table.partition_cols
-        changed = fresh.exceptAll(old.select(*_columns(table)))
-        # One row per changed partition: at most months x buckets rows.
-        parts = sorted(tuple(r) for r in changed.select(*cols).distinct().collect())
-        if not parts:
+        old = _read_partitions(table, _partitions(needed, cols)).join(needed, [*SERIES, *cols], "left_semi")
+        lines = [*KEY, "arrived_at", "line_no", *LINE_FIELDS]
+        merged = latest_line_per_day(old.select(*lines).unionByName(batch.select(*lines)))
+        # rows before a series' first new line stay as they are; here they only lend their closes
+        starts = batch.groupBy(*SERIES).agg(F.min("date").alias("start"))
+        fresh = _features_with_lineage(merged, table).join(starts, SERIES).where(F.col("date") >= F.col("start"))
+        changed = fresh.select(*_columns(table)).exceptAll(old.select(*_columns(table)))
+        changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
+        parts = _partitions(changed, cols)
+        if parts:
+            kept = _read_partitions(table, parts).join(changed.select(*KEY), KEY, "left_anti")
+            table.replace(kept.unionByName(changed), version, parts)
+        else:
             table.commit(version, [])
-            return []
-        wanted = {tuple(str(v) for v in p) for p in parts}
-        chosen = table.spark.createDataFrame(parts, ", ".join(f"{c} int" for c in cols))
-        kept = (
-            table.read(keep=lambda key: key in wanted)
-            .join(touched, SERIES, "left_anti")
-            .select(*_columns(table))
-        )
-        table.replace(kept.unionByName(fresh.join(F.broadcast(chosen), cols, "left_semi")), version, parts)
         return parts
     finally:
-        fresh.unpersist()
+        needed.unpersist()
+        if changed is not None:
+            changed.unpersist()
 
 
 def months_of_version(table: VersionedTable, version: int) -> list[tuple[int, int]]:
     """(year, month) of the partitions that committed `version` rewrote."""
-    listed = table.committed_partitions(version)
-    if listed is None:
-        dirs = set(table.current_dirs())
-        listed = {k for k, vs in table.partition_versions().items() if any(v == version and d in dirs for v, _, d in vs)}
-    return sorted({(int(k[0]), int(k[1])) for k in listed})
+    return sorted({(int(key[0]), int(key[1])) for key in table.replaced_partitions(version)})
 
 
 def read_store_features(table: VersionedTable) -> DataFrame:

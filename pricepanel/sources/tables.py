@@ -32,7 +32,8 @@ def coerce_price_types(lines: DataFrame) -> DataFrame:
 def typed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Price lines tagged with feed_id (from the file table) and asset (from the file name).
 
-    Dates are parsed and NaN becomes NULL in every numeric field. No line is dropped.
+    Dates are parsed and NaN becomes NULL in every numeric field. Only lines whose file the table
+    doesn't list are left out, having no feed; `unlisted_lines` returns them.
     Columns: feed_id, asset, path, line_no, arrived_at, date, sno, name, symbol, the six prices.
     The file table is joined on path; Spark picks a broadcast only when its measured size allows.
     """
@@ -50,6 +51,11 @@ def typed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def unlisted_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Price lines, unchanged, whose file is missing from the file table."""
+    return lines.join(files.select("path"), "path", "left_anti").select(*lines.columns)
+
+
 def drop_incomplete(typed: DataFrame) -> DataFrame:
     """Lines with a readable date and a close; zero, negative and tiny closes stay."""
     return typed.filter(F.col("date").isNotNull() & F.col("close").isNotNull())

@@ -1,25 +1,23 @@
 """A Parquet table whose partitions are replaced batch by batch, behind commit markers.
 
-Layout: `<path>/<p1>=../<p2>=../version=<n>_<attempt>/part-*.parquet` and a marker
-`<path>/_commits/<n>` naming the attempt and listing the partitions that version replaced.
+Layout: `<path>/<p1>=../<p2>=../version=<n>_<attempt>/part-*.parquet` and a marker `<path>/_commits/<n>`
+that holds the folder of every partition as of that version, and which partitions it replaced.
 A batch writes complete new contents for the partitions it touches into folders of its own
-(appending; nothing is ever deleted or overwritten), then writes its marker. Readers take, for each
-partition, the newest version whose marker lists it, reading only the folders of the committed
-attempt. An attempt that stops half-way leaves folders no marker names: readers ignore them, and
-a rerun of the batch writes a fresh attempt, so reruns and restarts give the same table.
+(appending; nothing is ever deleted or overwritten), then writes its marker, in rising order of
+versions. A reader opens the newest marker alone and reads the folders it names. An attempt that
+stops half-way leaves folders no marker names: readers ignore them, and a rerun of the batch writes
+a fresh attempt, so reruns and restarts give the same table.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
-VERSION_DIR = re.compile(r"(\d+)_([0-9a-f]+)")
 
 
 class VersionedTable:
@@ -36,127 +34,109 @@ class VersionedTable:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def committed_versions(self) -> list[int]:
-        fs, p = self._fs(f"{self.path}/{COMMITS}")
-        if not fs.exists(p):
-            return []
-        named = sorted(int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit())
-        return [version for version in named if self.is_committed(version)]
-
-    def is_committed(self, version: int) -> bool:
-        """Whether a complete marker names the version; an empty or cut-off one doesn't count."""
-        fs, p = self._fs(f"{self.path}/{COMMITS}/{version}")
+    def _load(self, name: str) -> dict | None:
+        """The JSON file `name` of the table; None if it is absent, empty or cut off."""
+        fs, p = self._fs(f"{self.path}/{name}")
         if not fs.exists(p):
-            return False
+            return None
+        stream = fs.open(p)
         try:
-            self._marker(version)
+            data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+        finally:
+            stream.close()
+        try:
+            return json.loads(data.decode("utf-8"))
         except ValueError:
-            return False
-        return True
+            return None
 
-    def commit(self, version: int, partitions: list[tuple] | None = None) -> None:
-        """Make the attempt written by `write(..., version)` visible for `partitions` (values as
-        tuples; None: every partition that attempt wrote, for a version rewriting the whole table)."""
-        body = {
-            "attempt": self._pending.get(version, ""),
-            "partitions": None if partitions is None else sorted([str(v) for v in t] for t in partitions),
-        }
-        fs, draft = self._fs(f"{self.path}/{COMMITS}/_{version}_{uuid.uuid4().hex}")
+    def _store(self, name: str, body: dict) -> None:
+        """Write the JSON file `name`, which gets its name when it is complete; an unreadable one is replaced."""
+        folder, _, last = f"{self.path}/{name}".rpartition("/")
+        fs, draft = self._fs(f"{folder}/_{last}_{uuid.uuid4().hex}")
         out = fs.create(draft, False)
         out.write(bytearray(json.dumps(body).encode("utf-8")))
         out.close()
-        # the marker gets its name when it is complete; an unreadable one in its place is replaced
         hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
         rename = getattr(hadoop, "Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
         draft = fs.makeQualified(draft)
         context = hadoop.FileContext.getFileContext(draft.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
-        context.rename(draft, hadoop.Path(draft.getParent(), str(version)), options)
+        context.rename(draft, hadoop.Path(draft.getParent(), last), options)
 
-    def _marker(self, version: int) -> dict:
-        fs, p = self._fs(f"{self.path}/{COMMITS}/{version}")
-        stream = fs.open(p)
-        try:
-            data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
-        finally:
-            stream.close()
-        body = json.loads(data.decode("utf-8"))
-        listed = body["partitions"]
-        return {"attempt": body["attempt"], "partitions": None if listed is None else {tuple(x) for x in listed}}
+    # -- commit markers --------------------------------------------------------------------------
+    def _marker(self, version: int) -> dict | None:
+        return self._load(f"{COMMITS}/{version}")
+
+    def _named_versions(self) -> list[int]:
+        fs, p = self._fs(f"{self.path}/{COMMITS}")
+        if not fs.exists(p):
+            return []
+        return sorted(int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit())
 
-    def committed_partitions(self, version: int) -> set[tuple] | None:
-        """Partitions listed by a committed version's marker (None: the whole table)."""
-        return self._marker(version)["partitions"]
+    def committed_versions(self) -> list[int]:
+        return [version for version in self._named_versions() if self.is_committed(version)]
 
-    def partition_versions(self) -> dict[tuple, list[tuple[int, str, str]]]:
-        """{partition values: [(version, attempt, folder)]} from one listing of the table."""
+    def is_committed(self, version: int) -> bool:
+        """Whether a complete marker names the version; an empty or cut-off one doesn't count."""
+        return self._marker(version) is not None
+
+    def newest_version(self, max_version: int | None = None) -> int | None:
+        """The newest committed version, up to `max_version` if given; None for a table without any."""
+        for version in reversed(self._named_versions()):
+            if (max_version is None or version <= max_version) and self.is_committed(version):
+                return version
+        return None
+
+    def partition_folders(self, max_version: int | None = None) -> dict[tuple, str]:
+        """{partition values as text: its current folder, relative to the table}."""
+        newest = self.newest_version(max_version)
+        return {} if newest is None else {tuple(key): folder for key, folder in self._marker(newest)["folders"]}
+
+    def replaced_partitions(self, version: int) -> list[tuple]:
+        """The partitions that a committed version replaced, values as text."""
+        return [tuple(key) for key in self._marker(version)["replaced"]]
+
+    def _written_folders(self, version: int) -> dict[tuple, str]:
+        """{partition values as text: folder} of the attempt that `write` made for `version` last."""
+        if version not in self._pending:
+            return {}
+        pattern = "/".join([*(f"{c}=*" for c in self.partition_cols), f"version={self._pending[version]}"])
         fs, root = self._fs(self.path)
-        out: dict[tuple, list[tuple[int, str, str]]] = {}
-        if not fs.exists(root):
-            return out
-        depth = len(self.partition_cols) + 1
-        pattern = "/".join(["*"] * depth)
-        statuses = fs.globStatus(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}"))
         prefix = fs.makeQualified(root).toString()
-        for st in statuses or []:
-            if not st.isDirectory():
-                continue
-            parts = st.getPath().toString()[len(prefix) + 1:].split("/")
-            kv = [p.split("=", 1) for p in parts]
-            if len(parts) != depth or any(len(x) != 2 for x in kv):
-                continue
-            if [k for k, _ in kv[:-1]] != self.partition_cols or kv[-1][0] != "version":
-                continue
-            m = VERSION_DIR.fullmatch(kv[-1][1])
-            if not m:
-                continue
-            key = tuple(v for _, v in kv[:-1])
-            out.setdefault(key, []).append((int(m.group(1)), m.group(2), st.getPath().toString()))
-        return out
+        found = fs.globStatus(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}"))
+        folders = [status.getPath().toString()[len(prefix) + 1:] for status in found or []]
+        return {tuple(part.split("=", 1)[1] for part in folder.split("/")[:-1]): folder for folder in folders}
+
+    def commit(self, version: int, partitions: list[tuple] | None = None) -> None:
+        """Make the attempt written by `write(..., version)` visible for `partitions` (values as
+        tuples; None: it is the whole table). A listed partition without rows becomes empty."""
+        newest = self.newest_version()
+        if newest is not None and newest >= version:
+            raise ValueError(f"version {version} of {self.path} comes after version {newest}, which is committed")
+        written = self._written_folders(version)
+        replaced = set(written) if partitions is None else {tuple(str(v) for v in key) for key in partitions}
+        current = {} if partitions is None else self.partition_folders()
+        current = {key: folder for key, folder in current.items() if key not in replaced}
+        current |= {key: folder for key, folder in written.items() if key in replaced}
+        self._store(f"{COMMITS}/{version}", {"replaced": sorted(replaced), "folders": sorted(current.items())})
 
     # -- reading and writing ---------------------------------------------------------------------
     def ensure_layout(self, layout: dict) -> None:
         """Record `layout` beside the table on first use; refuse to open it with a different one."""
-        fs, p = self._fs(f"{self.path}/_layout.json")
-        if fs.exists(p):
-            stream = fs.open(p)
-            try:
-                data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
-            finally:
-                stream.close()
-            found = json.loads(data.decode("utf-8"))
-            if found != layout:
-                raise ValueError(f"table at {self.path} has layout {found}, not {layout}")
-            return
-        out = fs.create(p, False)
-        out.write(bytearray(json.dumps(layout).encode("utf-8")))
-        out.close()
-
-    def current_dirs(self, max_version: int | None = None, keep=None) -> list[str]:
-        """Folders of the committed table; `keep(partition values)` restricts to some partitions."""
-        markers = {v: self._marker(v) for v in self.committed_versions() if max_version is None or v <= max_version}
-        dirs = []
-        for key, versions in self.partition_versions().items():
-            if keep is not None and not keep(key):
-                continue
-            ok = [
-                (v, d)
-                for v, attempt, d in versions
-                if v in markers
-                and markers[v]["attempt"] == attempt
-                and (markers[v]["partitions"] is None or key in markers[v]["partitions"])
-            ]
-            if ok:
-                dirs.append(max(ok)[1])
-        return sorted(dirs)
+        found = self._load("_layout.json")
+        if found is None:
+            self._store("_layout.json", layout)
+        elif found != layout:
+            raise ValueError(f"table at {self.path} has layout {found}, not {layout}")
 
     def read(self, max_version: int | None = None, keep=None) -> DataFrame:
-        """The committed table: for each partition, its newest committed version.
+        """The committed table, as of `max_version` if given.
 
-        `keep(partition values as text)` reads only the partitions it accepts (pruned at listing).
+        `keep(partition values as text)` reads only the partitions it accepts; others aren't listed.
         """
-        dirs = self.current_dirs(max_version, keep)
+        folders = self.partition_folders(max_version).items()
+        dirs = sorted(f"{self.path}/{folder}" for key, folder in folders if keep is None or keep(key))
         full = self.schema + ", " + ", ".join(f"{c} int" for c in self.partition_cols) + ", version string"
         if not dirs:
             return self.spark.createDataFrame([], full).drop("version")
@@ -167,10 +147,9 @@ class VersionedTable:
 
         Nothing becomes visible until commit(version, ...). Appends into new folders only.
         """
-        attempt = uuid.uuid4().hex[:16]
-        self._pending[version] = attempt
+        self._pending[version] = f"{version:010d}_{uuid.uuid4().hex[:16]}"
         (
-            df.withColumn("version", F.lit(f"{version:010d}_{attempt}"))
+            df.withColumn("version", F.lit(self._pending[version]))
             .hint("rebalance", *self.partition_cols)
             .write.mode("append")
             .option("compression", "snappy")

@@ -9,15 +9,20 @@ preference as the batch job (latest arrival wins) to whatever arrives, in any or
 Derived outputs:
 * monthly partial sums per (year, month), rewritten for the months a batch touched, from which
   monthly seasonality is a 12-group aggregate over a few hundred rows;
-* the latest close of every series, kept by Spark's own state store (a streaming max) and upserted
-  into a table keyed by series bucket;
+* the latest close of every file, kept by Spark's own state store (a streaming max) and upserted
+  into a table bucketed by file, from which the latest close of each series is read;
 * line counts per file, kept the same way, for manifest status;
 * alerts, the store's rows with a move at or beyond a threshold (withdrawn when a correction
   brings a move back under it).
+
+The three streams (features, latest closes, line counts) start and run each by itself. The file table is
+read anew for every batch and every report, so files can be added while a stream runs; lines that
+arrive before their file is listed wait in a table of their own and are merged once it is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -35,29 +40,30 @@ from pricepanel.plans.incremental import (
     read_store_features_in,
 )
 from pricepanel.sources.manifest import status_from_counts
-from pricepanel.sources.tables import typed_lines
+from pricepanel.sources.tables import typed_lines, unlisted_lines
 from pricepanel.sources.versioned import VersionedTable
 
 BUCKETS = 16
 
 PARTIALS_SCHEMA = "observations long, n long, s decimal(38,2), ss decimal(38,4)"
-LATEST_SCHEMA = "feed_id long, asset string, last_date date, last_close double"
+LATEST_SCHEMA = "path string, latest struct<date: date, arrived_at: timestamp, line_no: long, close: double>"
 COUNTS_SCHEMA = "path string, line_count long"
 
 
 @dataclass
 class StreamLayout:
-    """Where one streaming job keeps its outputs and progress (all under one shared folder), and
-    how the maintained tables are bucketed (fixed for the life of the folder)."""
+    """Where the streaming jobs keep their outputs and progress, all under one shared folder."""
 
     root: str
-    feature_buckets: int = 1
-    derived_buckets: int = BUCKETS
 
     @property
     def features(self) -> str:
         return f"{self.root}/features"
 
+    @property
+    def waiting(self) -> str:
+        return f"{self.root}/waiting_lines"
+
     @property
     def partials(self) -> str:
         return f"{self.root}/month_partials"
@@ -130,95 +136,90 @@ def upsert_by_bucket(
         upd.unpersist()
 
 
-def _apply_batch(spark: SparkSession, layout: StreamLayout, files: DataFrame, lines: DataFrame, batch_id: int) -> None:
-    version = batch_id + 1  # version 0 is left for an initial snapshot
-    store = feature_store(spark, layout.features, layout.feature_buckets)
-    merge_lines(store, typed_lines(lines, files), version)
+def _listed_lines(spark: SparkSession, layout: StreamLayout, files: DataFrame, lines: DataFrame, version: int) -> DataFrame:
+    """The lines of this batch, and those still waiting, whose file is listed; the others wait on.
+
+    What waits is settled once for each version: a replayed batch takes the same lines as before.
+    """
+    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in lines.schema)
+    waiting = VersionedTable(spark, layout.waiting, ["part"], schema)
+    due = lines.unionByName(waiting.read(max_version=version - 1).select(*lines.columns))
+    if not waiting.is_committed(version):
+        waiting.replace(unlisted_lines(due, files).withColumn("part", F.lit(0)), version)
+    return unlisted_lines(due, waiting.read(max_version=version).select("path").distinct())
+
+
+def _apply_batch(
+    spark: SparkSession, layout: StreamLayout, files: DataFrame, lines: DataFrame, version: int, buckets: int
+) -> None:
+    store = feature_store(spark, layout.features, buckets)
+    merge_lines(store, typed_lines(_listed_lines(spark, layout, files, lines, version), files), version)
     parts = VersionedTable(spark, layout.partials, ["year", "month"], PARTIALS_SCHEMA)
     if not parts.is_committed(version):
         months = months_of_version(store, version)
+        wanted = {(str(y), str(m)) for y, m in months}
         if months:
-            cond = F.lit(False)
-            for y, m in months:
-                cond = cond | ((F.col("year") == y) & (F.col("month") == m))
-            wanted = {(str(y), str(m)) for y, m in months}
-            rows = read_store_features_in(store, lambda k: (k[0], k[1]) in wanted)
-            parts.replace(month_partials(rows.where(cond)), version, months)
+            rows = read_store_features_in(store, lambda key: key[:2] in wanted)
+            parts.replace(month_partials(rows), version, months)
         else:
             parts.commit(version, [])
 
 
+def _start(rows: DataFrame, on_batch: Callable, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
+
+
 def start_feature_ingest(
-    lines: DataFrame,
-    files: DataFrame,
-    root: str,
-    trigger: dict | None = None,
-    feature_buckets: int = 1,
-    derived_buckets: int = BUCKETS,
-) -> list[StreamingQuery]:
-    """Start the streaming jobs over a stream of raw price lines; returns the running queries.
+    lines: DataFrame, read_files: Callable[[], DataFrame], root: str, trigger: dict | None = None, buckets: int = 1
+) -> StreamingQuery:
+    """Keep the feature table and the monthly partial sums current from a stream of raw price lines.
 
     lines: streaming DataFrame with the stored price_lines columns (any source, any order).
-    files: the file table (path, feed_id), static.
+    read_files: returns the file table (path, feed_id) as it is now; called for every batch.
     root: shared folder for the store, derived tables and checkpoints.
     trigger: DataStreamWriter.trigger keyword arguments, e.g. {"availableNow": True}.
-    feature_buckets / derived_buckets: series buckets within each month of the feature store, and
-    buckets of the per-series and per-file tables; raise them with the data volume so that a
-    micro-batch rewrites small slices. Fixed once the folder exists.
+    buckets: series buckets within each month; raise them with the data volume so that a batch
+    rewrites small slices. Fixed once the folder exists.
     """
-    spark = lines.sparkSession
-    layout = StreamLayout(root.rstrip("/"), feature_buckets, derived_buckets)
-    trig = trigger or {"processingTime": "1 minute"}
+    spark, layout = lines.sparkSession, StreamLayout(root.rstrip("/"))
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        _apply_batch(spark, layout, files, df, batch_id)
+        # the batch is read several times; version 0 is left for an initial snapshot
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _apply_batch(spark, layout, read_files(), df, batch_id + 1, buckets)
+        finally:
+            df.unpersist()
+
+    return _start(lines, on_batch, layout.checkpoint("features"), trigger)
 
-    features_q = (
-        lines.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", layout.checkpoint("features"))
-        .trigger(**trig)
-        .start()
-    )
 
-    # Latest close per series: Spark's state store keeps one max per series.
-    valid = lines.join(files.select("path", "feed_id"), "path").select(
-        "feed_id",
-        asset_of("path").alias("asset"),
-        parse_date_text("date").alias("date"),
-        "arrived_at",
-        "line_no",
-        nan_to_null("close").alias("close"),
+def start_latest_close(lines: DataFrame, root: str, trigger: dict | None = None, buckets: int = BUCKETS) -> StreamingQuery:
+    """Keep the latest close of every file current (arguments as in start_feature_ingest)."""
+    layout = StreamLayout(root.rstrip("/"))
+    valid = lines.select(
+        "path", parse_date_text("date").alias("date"), "arrived_at", "line_no", nan_to_null("close").alias("close")
     ).where(F.col("date").isNotNull() & F.col("close").isNotNull())
-    latest = valid.groupBy(*SERIES).agg(F.max(F.struct("date", "arrived_at", "line_no", "close")).alias("m")).select(
-        *SERIES, F.col("m.date").alias("last_date"), F.col("m.close").alias("last_close")
-    )
-    latest_table = VersionedTable(spark, layout.latest, ["bucket"], LATEST_SCHEMA)
+    latest = valid.groupBy("path").agg(F.max(F.struct("date", "arrived_at", "line_no", "close")).alias("latest"))
+    table = VersionedTable(lines.sparkSession, layout.latest, ["bucket"], LATEST_SCHEMA)
 
-    def on_latest(df: DataFrame, batch_id: int) -> None:
-        upsert_by_bucket(latest_table, df, SERIES, batch_id + 1, layout.derived_buckets)
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        upsert_by_bucket(table, df, ["path"], batch_id + 1, buckets)
 
-    latest_q = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(on_latest)
-        .option("checkpointLocation", layout.checkpoint("latest_close"))
-        .trigger(**trig)
-        .start()
-    )
+    return _start(latest, on_batch, layout.checkpoint("latest_close"), trigger)
 
+
+def start_line_counts(lines: DataFrame, root: str, trigger: dict | None = None, buckets: int = BUCKETS) -> StreamingQuery:
+    """Keep the number of lines of every file current (arguments as in start_feature_ingest)."""
+    layout = StreamLayout(root.rstrip("/"))
     counts = lines.groupBy("path").agg(F.count(F.lit(1)).alias("line_count"))
-    counts_table = VersionedTable(spark, layout.counts, ["bucket"], COUNTS_SCHEMA)
+    table = VersionedTable(lines.sparkSession, layout.counts, ["bucket"], COUNTS_SCHEMA)
 
-    def on_counts(df: DataFrame, batch_id: int) -> None:
-        upsert_by_bucket(counts_table, df, ["path"], batch_id + 1, layout.derived_buckets)
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        upsert_by_bucket(table, df, ["path"], batch_id + 1, buckets)
 
-    counts_q = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(on_counts)
-        .option("checkpointLocation", layout.checkpoint("file_line_counts"))
-        .trigger(**trig)
-        .start()
-    )
-    return [features_q, latest_q, counts_q]
+    return _start(counts, on_batch, layout.checkpoint("file_line_counts"), trigger)
 
 
 def run_until_caught_up(queries: list[StreamingQuery]) -> None:
@@ -252,8 +253,13 @@ def streamed_monthly_seasonality(spark: SparkSession, root: str) -> DataFrame:
     return seasonality_from_partials(parts.read())
 
 
-def streamed_latest_close(spark: SparkSession, root: str) -> DataFrame:
-    return VersionedTable(spark, StreamLayout(root).latest, ["bucket"], LATEST_SCHEMA).read().drop("bucket")
+def streamed_latest_close(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """The latest close of every series, over all its files that `files` (path, feed_id) lists."""
+    by_file = VersionedTable(spark, StreamLayout(root).latest, ["bucket"], LATEST_SCHEMA).read()
+    series = by_file.join(files.select("path", "feed_id"), "path").withColumn("asset", asset_of("path"))
+    return series.groupBy(*SERIES).agg(F.max("latest").alias("latest")).select(
+        *SERIES, F.col("latest.date").alias("last_date"), F.col("latest.close").alias("last_close")
+    )
 
 
 def streamed_alerts(spark: SparkSession, root: str, threshold: float = 50.0, buckets: int = 1) -> DataFrame:

@@ -10,9 +10,10 @@ import pytest
 
 from pricepanel.sources.versioned import VersionedTable
 from pricepanel import jobs
-from pricepanel.operators.features import FEATURE_COLUMNS
+from pricepanel.operators.features import FEATURE_COLUMNS, build_features
+from pricepanel.operators.volatility import with_rolling_volatility
 from pricepanel.plans import incremental
-from pricepanel.sources.tables import read_table
+from pricepanel.sources.tables import read_table, typed_lines
 from pricepanel.streaming import ingest
 
 CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -51,7 +52,7 @@ def test_only_touched_months_are_rewritten(spark, data_dir, tmp_out):
     incremental.publish_initial(table, before, 0)
     months = incremental.merge_lines(table, batches[0], 1)
     assert months == incremental.months_of_version(table, 1)
-    total = len(table.partition_versions())
+    total = len(table.partition_folders())
     assert 0 < len(months) < total
 
 
@@ -63,7 +64,7 @@ def test_bucketed_store_rewrites_slices_and_ends_equal(spark, data_dir, tmp_out)
     assert same_rows(out, full)
     table = incremental.feature_store(spark, f"{tmp_out}/b", 4)
     assert table.partition_cols == ["year", "month", "bucket"]
-    assert all(len(k) == 3 for k in table.partition_versions())
+    assert all(len(k) == 3 for k in table.partition_folders())
     try:
         incremental.feature_store(spark, f"{tmp_out}/b", 8)
         raise AssertionError("a different bucket count must be refused")
@@ -83,7 +84,10 @@ def test_streaming_ingest_with_restart(spark, data_dir, tmp_out):
 
     def run():
         stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 2).parquet(f"{src}/part=*/*.parquet")
-        ingest.run_until_caught_up(ingest.start_feature_ingest(stream, files, out, {"availableNow": True}))
+        once = {"availableNow": True}
+        ingest.run_until_caught_up([
+            ingest.start_feature_ingest(stream, lambda: files, out, once), ingest.start_latest_close(stream, out, once)
+        ])
 
     run()
     half = ingest.streamed_features(spark, out).count()
@@ -97,11 +101,65 @@ def test_streaming_ingest_with_restart(spark, data_dir, tmp_out):
     assert sorted(ingest.streamed_monthly_seasonality(spark, out).collect()) == sorted(monthly_seasonality(full).collect())
     latest = full.groupBy("feed_id", "asset").agg(F.max(F.struct("date", "close")).alias("m")).select(
         "feed_id", "asset", F.col("m.date").alias("last_date"), F.col("m.close").alias("last_close"))
-    assert same_rows(ingest.streamed_latest_close(spark, out), latest)
+    assert same_rows(ingest.streamed_latest_close(spark, out, files), latest)
     alerts = full.where(F.abs("return_pct") >= 50).select("feed_id", "asset", "date", "close", "prev_close", "return_pct")
     assert same_rows(ingest.streamed_alerts(spark, out), alerts)
 
 
+def daily_lines(spark, first, days, factor=1.0):
+    """Made-up lines of two series, one a day from `first`, with closes that wander; one series skips two days of three."""
+    rows = []
+    for asset, step in (("Dense", 1), ("Sparse", 3)):
+        for i in range(0, days, step):
+            day = first + dt.timedelta(days=i)
+            close = factor * (100 + (day.toordinal() * 37) % 23)
+            rows.append((f"f/coin_{asset}.csv", dt.datetime.combine(day, dt.time(12)), i, str(day), close))
+    return spark.createDataFrame(rows, "path string, arrived_at timestamp, line_no long, date string, close double").selectExpr(
+        "path", "line_no", "arrived_at", "date", "close", "close AS open", "close + 1 AS high", "close - 1 AS low",
+        "0D AS volume", "0D AS marketcap", "1D AS sno", "'n' AS name", "'s' AS symbol")
+
+
+def test_a_late_day_reads_and_rewrites_only_months_around_it(spark, tmp_out):
+    files = spark.createDataFrame([("f/coin_Dense.csv", 1), ("f/coin_Sparse.csv", 1)], "path string, feed_id long")
+    lines = daily_lines(spark, dt.date(2020, 1, 1), 1200)
+    # one corrected day, sent later, and one day before all others
+    late = daily_lines(spark, dt.date(2021, 6, 16), 1, 2.0).withColumn("arrived_at", F.lit(CUTOFF))
+    table = incremental.feature_store(spark, f"{tmp_out}/store")
+    incremental.publish_initial(table, typed_lines(lines, files))
+    batch = typed_lines(late, files)
+    needed = {(r.asset, r.year, r.month) for r in incremental.months_needed(table, batch).collect()}
+    # 30 rows take one month of the dense series on either side (two if one is shorter), three of the sparse one
+    assert {n[1:] for n in needed if n[0] == "Dense"} == {(2021, m) for m in (5, 6, 7)}
+    assert {n[1:] for n in needed if n[0] == "Sparse"} == {(2021, m) for m in (3, 4, 5, 6, 7, 8, 9)}
+    assert set(incremental.merge_lines(table, batch, 1)) <= {(2021, m) for m in (6, 7, 8, 9)}
+    early = daily_lines(spark, dt.date(2019, 12, 30), 1)
+    incremental.merge_lines(table, typed_lines(early, files), 2)
+    both = lines.unionByName(late).unionByName(early)
+    expected = with_rolling_volatility(build_features(both, files))
+    assert same_rows(table.read().select(*expected.columns), expected)
+
+
+def test_lines_wait_until_their_file_is_listed(spark, tmp_out):
+    lines = daily_lines(spark, dt.date(2020, 1, 1), 40)
+    src, listed = f"{tmp_out}/source", [("f/coin_Dense.csv", 1)]
+    stream = spark.readStream.schema(lines.schema).parquet(f"{src}/part=*/*.parquet")
+
+    def run():
+        files = spark.createDataFrame(listed, "path string, feed_id long")
+        ingest.run_until_caught_up([ingest.start_feature_ingest(stream, lambda: files, f"{tmp_out}/out", {"availableNow": True})])
+        got = ingest.streamed_features(spark, f"{tmp_out}/out")
+        return got, files
+
+    lines.write.parquet(f"{src}/part=0")
+    got, _ = run()
+    assert {r.asset for r in got.select("asset").distinct().collect()} == {"Dense"}
+    listed.append(("f/coin_Sparse.csv", 2))
+    more = daily_lines(spark, dt.date(2020, 3, 1), 2)
+    more.write.parquet(f"{src}/part=1")
+    got, files = run()
+    assert same_rows(got, build_features(lines.unionByName(more), files).select(*FEATURE_COLUMNS))
+
+
 @pytest.mark.parametrize("left", [b"", b'{"attempt": "ab'])
 def test_a_cut_off_marker_does_not_commit(spark, tmp_out, left):
     table = VersionedTable(spark, f"{tmp_out}/table", ["year"], "value long")
