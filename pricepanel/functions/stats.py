@@ -67,22 +67,6 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     return F.when(F.regr_count(yc, xc) >= 2, corr)
 
 
-def covariance_samp(x: Column | str, y: Column | str) -> Column:
-    """Sample covariance over complete pairs; NULL below two pairs."""
-    xc, yc = col_of(x), col_of(y)
-    return F.when(F.regr_count(yc, xc) >= 2, F.covar_samp(xc, yc))
-
-
-def slope(y: Column | str, x: Column | str) -> Column:
-    """Least-squares slope of y on x over complete pairs: cov(x, y) / var(x).
-
-    NULL below two pairs or when x is constant.
-    """
-    yc, xc = col_of(y), col_of(x)
-    sxx = F.regr_sxx(yc, xc)
-    return F.when(F.regr_count(yc, xc) >= 2, F.try_divide(F.regr_sxy(yc, xc), F.when(sxx > 0, sxx)))
-
-
 def exact_comoments(x: Column | str, y: Column | str) -> list[Column]:
     """Exact sums over the rows where both 2-place columns are non-NULL, as aggregate columns
     named _n, _sx, _sy, _sxx, _syy, _sxy (decimals; NULL on decimal overflow, never an error)."""
