@@ -31,6 +31,8 @@ def fit_languages(labelled: DataFrame, documents: int = 5000, entries: int = 10_
     About `documents` texts of each language are read, chosen by a hash of doc_id, or all where there
     are fewer. For each language, the `entries` most frequent words and sequences of each length are
     kept, which bounds the model. Words stand in blanks; sequences are taken with the blanks, too.
+    What a language lacks counts as half an occurrence in the largest language, the same for all, so a
+    language with few texts gains nothing from words it never showed.
     Returns the languages in order and, by word or sequence, their log frequencies.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -65,8 +67,7 @@ def fit_languages(labelled: DataFrame, documents: int = 5000, entries: int = 10_
     languages = sorted(rows["lang"].unique())
     model: dict[str, np.ndarray] = {}
     for length, table in rows.groupby("length"):
-        totals = table.groupby("lang")["total"].first().reindex(languages).fillna(1).to_numpy(float)
-        missing = np.log(0.5 / totals)
+        missing = np.full(len(languages), np.log(0.5 / table["total"].max()))
         frequency = np.log(table["n"] / table["total"])
         for key, lang, value in zip(table["key"], table["lang"], frequency):
             # whole words have a blank on both sides; sequences of the same characters are told apart

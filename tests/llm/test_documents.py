@@ -310,3 +310,16 @@ def test_language_backs_off_and_rejects(spark, documents, empty):
     none = language.fit_languages(empty)
     assert {r.lang_pred for r in language.identify_languages(documents, none).collect()} == {"und"}
     assert language.keep_identified(documents, model).columns == documents.columns
+
+
+@pytest.mark.parametrize("few", [1, 5])
+def test_language_with_few_texts_wins_only_its_own(spark, few):
+    stems = {"large": "th", "other": "sch", "small": "qu"}
+    vocabulary = {lang: words(i, 300, stem) for i, (lang, stem) in enumerate(stems.items())}
+    rng = random.Random(few)
+    text = lambda lang: " ".join(rng.choices(vocabulary[lang], k=15))
+    taught = [(lang, text(lang)) for lang in stems for _ in range(few if lang == "small" else 200)]
+    model = language.fit_languages(spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(taught)], "doc_id long, text string, lang string"))
+    asked = [(i, text(lang), lang) for i, lang in enumerate(sorted(stems) * 10)]
+    got = language.identify_languages(spark.createDataFrame(asked, "doc_id long, text string, lang string"), model).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {doc_id: lang for doc_id, _, lang in asked}
