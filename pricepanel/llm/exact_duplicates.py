@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.llm.storage import ROW, numbered
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -13,6 +15,18 @@ def normalised(text: str = "text") -> Column:
     return F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
 
 
+def _groups(documents: DataFrame, *ties: str) -> DataFrame:
+    """Each normalised text (hash, bytes) with its group_size and the `best` row: most characters, then smallest `ties`."""
+    text = normalised()
+    # of rows with equal length, the largest complement is the smallest number
+    best = F.struct(F.char_length(F.coalesce("text", F.lit(""))).alias("characters"), *(F.bitwise_not(tie).alias(tie) for tie in ties))
+    return (
+        documents.select(F.md5(text).alias("hash"), text.alias("bytes"), best.alias("best"))
+        .groupBy("hash", "bytes")
+        .agg(F.max("best").alias("best"), F.count(F.lit(1)).alias("group_size"))
+    )
+
+
 def mark_copies(documents: DataFrame) -> DataFrame:
     """Which of `documents` (doc_id long, text) stay when copies go: one row for each document.
 
@@ -25,23 +39,22 @@ def mark_copies(documents: DataFrame) -> DataFrame:
     repeat a kept row are marked as kept too; `drop_copies` keeps one of them. A row without a
     doc_id stays only if its text is longer than that of all others.
     """
-    text = normalised()
-    # of rows with equal length, the largest complement is the smallest doc_id
-    best = F.struct(F.char_length(F.coalesce("text", F.lit(""))).alias("characters"), F.bitwise_not("doc_id").alias("complement"))
-    groups = (
-        documents.select(F.md5(text).alias("hash"), text.alias("bytes"), best.alias("best"))
-        .groupBy("hash", "bytes")
-        .agg(F.max("best").alias("best"), F.count(F.lit(1)).alias("group_size"))
-        .select(F.sha2("bytes", 256).alias("text_sha256"), F.bitwise_not("best.complement").alias("keep_id"), "group_size")
+    groups = _groups(documents, "doc_id").select(
+        F.sha2("bytes", 256).alias("text_sha256"), F.bitwise_not("best.doc_id").alias("keep_id"), "group_size"
     )
     return (
-        documents.select("doc_id", F.sha2(text, 256).alias("text_sha256"))
+        documents.select("doc_id", F.sha2(normalised(), 256).alias("text_sha256"))
         .join(groups, "text_sha256")
         .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
     )
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """`documents` with one row of each group of equal texts, all columns as they were."""
-    kept = mark_copies(documents).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """`documents` with one row of each group of equal texts, all columns as they were.
+
+    It is the row that `mark_copies` chooses. Different texts all stay, also those that share a
+    doc_id or have none.
+    """
+    rows = numbered(documents, "copies")
+    kept = _groups(rows, "doc_id", ROW).select(F.bitwise_not(f"best.{ROW}").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(*(rows[c] for c in documents.columns))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricepanel.session import scratch_path
 
+ROW = "stored_row"
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """`df` written once as Parquet under the shared checkpoint folder and read back.
@@ -15,3 +18,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, label: str) -> DataFrame:
+    """`df` stored with a number of its own on every row, `ROW`, which stays the same in all later reads.
+
+    It tells rows apart that share an id, or have none.
+    """
+    return stored(df.withColumn(ROW, F.monotonically_increasing_id()), label)

@@ -233,6 +233,13 @@ def test_copies_by_normalised_text(documents, rows, empty):
     assert exact_duplicates.mark_copies(empty).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_different_texts_with_one_doc_id_stay(spark, doc_id):
+    rows = [(doc_id, "a b"), (doc_id, "a  b"), (doc_id, "c"), (doc_id, "d"), (1, "c"), (2, "d "), (3, "e"), (doc_id, None), (doc_id, "")]
+    left = exact_duplicates.drop_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.text or "", r.doc_id) for r in left) == [("", doc_id), ("a  b", doc_id), ("c", 1), ("d ", 2), ("e", 3)]
+
+
 def shingles(text: str | None) -> set:
     found = [w.translate({i: i + 32 for i in range(65, 91)}) for w in WORD.findall(text or "")]
     return {tuple(found[i : i + 5]) for i in range(len(found) - 4)} if len(found) >= 5 else {tuple(found)} if found else set()
