@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepanel.llm.storage import stored
+from pricepanel.llm.storage import ROW, numbered, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of one source whose copies are rounded together.
@@ -85,6 +85,11 @@ def target_words(sources: DataFrame, weights: tuple[int, ...], most: int) -> Dat
     )
 
 
+def _size() -> Column:
+    """A text's number of words, 0 for null."""
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
     """How many `copies` of each of `documents` (doc_id, text, source) a mix with the sources' target words takes.
 
@@ -96,12 +101,18 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most
     Columns: doc_id, source, size, source_size, target, copies, taken (copies times size). An empty
     table gives none.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = stored(documents.select("doc_id", "source", size.alias("size")), "mixing")
+    return _copies(stored(documents.select("doc_id", "source", _size().alias("size")), "mixing"), weights, most)
+
+
+def _copies(sized: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
+    """The result of `mix_sources` for stored rows (doc_id, source, size), with any further columns they have.
+
+    Rows of equal size are taken in the order of doc_id and then of the further columns.
+    """
     sources = target_words(
         sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents")), weights, most
     )
-    source_type = documents.schema["source"].dataType.simpleString()
+    source_type = sized.schema["source"].dataType.simpleString()
 
     def same(name: str) -> Column:
         return F.col(f"s.{name}").eqNullSafe(F.col(f"d.{name}"))
@@ -124,32 +135,35 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most
     )
     # a source without words has nothing to fit
     plan = sources.where("source_size = 0").withColumn("tilt", F.lit(0.0)).unionByName(fitted)
+    order = ["size", *(c for c in sized.columns if c not in ("source", "size"))]
     part = F.pmod(F.xxhash64("d.doc_id", "d.size"), F.ceil(F.col("documents") / ROUNDED_TOGETHER))
 
     def deal(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["size", "doc_id"], ascending=False)
+        rows = rows.sort_values(order, ascending=False)
         size = rows["size"].to_numpy(float)
         rate = rates(rows["tilt"].iloc[0], size, most) if np.isfinite(rows["tilt"].iloc[0]) else np.full(len(rows), most if rows["tilt"].iloc[0] > 0 else 0.0)
         rows["copies"] = rounded_copies(rate, size, most)
         rows["taken"] = rows["copies"] * rows["size"]
         return rows.drop(columns=["tilt", "part"])
 
-    id_type = documents.schema["doc_id"].dataType.simpleString()
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in sized.schema)
     return (
         sized.alias("d")
         .join(plan.alias("s"), same("source"))
         .select("d.*", "s.source_size", "s.target", "s.tilt", part.alias("part"))
         .groupBy("source", "part")
-        .applyInPandas(deal, f"doc_id {id_type}, source {source_type}, size long, source_size long, target double, copies long, taken long")
+        .applyInPandas(deal, f"{columns}, source_size long, target double, copies long, taken long")
     )
 
 
 def take_mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
     """`documents` as `mix_sources` takes them: each as many times as it has copies, all columns as they were.
 
-    Rows that share a doc_id share their copies, which are then dealt in equal parts.
+    Every row has its own copies, also where rows share a doc_id or have none.
     """
-    copies = mix_sources(documents, weights, most).groupBy("doc_id").agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows"))
-    plan = copies.select(F.col("doc_id").alias("mix_id"), F.round(F.col("copies") / F.col("rows")).cast("int").alias("mix_copies"))
-    taken = documents.join(plan.where("mix_copies > 0"), F.col("doc_id").eqNullSafe(F.col("mix_id")))
-    return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*(documents[c] for c in documents.columns))
+    rows = numbered(documents, "mix-rows")
+    # texts are told apart by hash before row numbers are, so the order of rows doesn't change the mix
+    sized = rows.select("doc_id", "source", _size().alias("size"), F.xxhash64("text").alias("text_hash"), ROW)
+    copies = _copies(stored(sized, "mixing"), weights, most).where("copies > 0").select(ROW, F.col("copies").cast("int").alias("mix_copies"))
+    taken = rows.join(copies, ROW).withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies")))
+    return taken.select(*(rows[c] for c in documents.columns))

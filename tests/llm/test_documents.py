@@ -208,6 +208,14 @@ def test_mix_meets_targets(spark, documents, rows, empty):
     assert mixing.take_mix(documents).count() == sum(r.copies for r in got)
 
 
+def test_rows_with_one_doc_id_have_their_own_copies(spark):
+    rows = [(None if i % 2 else 7, " ".join(words(i, 5 + i)), f"s{i % 3}") for i in range(60)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    want = {(r.source, r["size"]): r.copies for r in mixing.mix_sources(documents).collect() if r.copies}
+    taken = collections.Counter((r.source, len(r.text.split())) for r in mixing.take_mix(documents).collect())
+    assert taken == want and set(want.values()) > {1}
+
+
 def test_tilted_rates_meet_their_target():
     size = np.array([0.01, 0.5, 1, 7, 60])
     total = np.array([3.0, 40, 50, 90, 60])
@@ -330,3 +338,11 @@ def test_language_with_few_texts_wins_only_its_own(spark, few):
     asked = [(i, text(lang), lang) for i, lang in enumerate(sorted(stems) * 10)]
     got = language.identify_languages(spark.createDataFrame(asked, "doc_id long, text string, lang string"), model).collect()
     assert {r.doc_id: r.lang_pred for r in got} == {doc_id: lang for doc_id, _, lang in asked}
+
+
+def test_each_row_is_identified_by_its_own_text(spark):
+    taught = [(1, "the thing that they think", "en"), (2, "der das und nicht schule", "de")]
+    model = language.fit_languages(spark.createDataFrame(taught, "doc_id long, text string, lang string"))
+    rows = [(None, "they think"), (None, "123"), (None, None), (7, "nicht das"), (7, "!!"), (8, "the thing")]
+    left = language.keep_identified(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert {tuple(r) for r in left} == {(None, "they think"), (7, "nicht das"), (8, "the thing")}
