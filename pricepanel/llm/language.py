@@ -126,18 +126,6 @@ def _scorer(model: bytes) -> Scorer:
     return Scorer(pickle.loads(model))
 
 
-def _judged(scorer: Scorer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's language and score, as `identify_languages` gives them."""
-    names = np.array([*scorer.languages, UNKNOWN], dtype=object)
-    sums = scorer.scores(texts)
-    words = sums[:, -1]
-    mean = sums[:, :-1] / np.maximum(words, 1)[:, None]
-    odds = np.exp(mean - mean.max(axis=1, initial=-np.inf, keepdims=True))
-    known = (words > 0) & (len(names) > 1)
-    best = np.where(known, odds.argmax(axis=1) if len(names) > 1 else 0, len(names) - 1)
-    return names[best], np.where(known, 1 / np.maximum(odds.sum(axis=1), 1), 0.0)
-
-
 def identify_languages(documents: DataFrame, model: Model) -> DataFrame:
     """The language of every whole text of `documents` (doc_id, text): doc_id, lang_pred, score.
 
@@ -150,20 +138,29 @@ def identify_languages(documents: DataFrame, model: Model) -> DataFrame:
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _scorer(packed)
+        names = np.array([*scorer.languages, UNKNOWN], dtype=object)
         for batch in batches:
             for part in slices(batch):
-                languages, score = _judged(scorer, part.column("text"))
-                columns = {"doc_id": part.column("doc_id"), "lang_pred": pa.array(languages, pa.string()), "score": score}
+                sums = scorer.scores(part.column("text"))
+                words = sums[:, -1]
+                mean = sums[:, :-1] / np.maximum(words, 1)[:, None]
+                odds = np.exp(mean - mean.max(axis=1, initial=-np.inf, keepdims=True))
+                known = (words > 0) & (len(names) > 1)
+                best = np.where(known, odds.argmax(axis=1) if len(names) > 1 else 0, len(names) - 1)
+                score = np.where(known, 1 / np.maximum(odds.sum(axis=1), 1), 0.0)
+                columns = {"doc_id": part.column("doc_id"), "lang_pred": pa.array(names[best], pa.string()), "score": score}
                 yield pa.RecordBatch.from_pydict(columns)
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(identify, f"doc_id {id_type}, lang_pred string, score double")
 
 
-def keep_identified(documents: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
-    """`documents` whose language the model tells at a score of `least` or more, all columns as they were.
+def keep_identified(documents: DataFrame, model: Model) -> DataFrame:
+    """`documents` whose language is clear to the model, all columns as they were.
 
-    Each row is judged by its own text, also where rows share a doc_id or have none.
+    It is clear when one language's score leads the second-best, however many others there are; a text
+    that tells the model nothing has no such lead. Texts without letters go. Each row is judged by its
+    own text, also where rows share a doc_id or have none.
     """
     packed = pickle.dumps(model)
 
@@ -171,8 +168,10 @@ def keep_identified(documents: DataFrame, model: Model, least: float = 0.5) -> D
     def identified(texts: pa.Array) -> pa.Array:
         scorer, kept = _scorer(packed), [np.zeros(0, dtype=bool)]
         for part in slices(pa.RecordBatch.from_arrays([texts], ["text"])):
-            languages, score = _judged(scorer, part.column("text"))
-            kept.append((languages != UNKNOWN) & (score >= least))
+            sums = scorer.scores(part.column("text"))
+            ranked = np.sort(sums[:, :-1], axis=1)
+            clear = ranked[:, -1] > ranked[:, -2] if len(scorer.languages) > 1 else len(scorer.languages) == 1
+            kept.append((sums[:, -1] > 0) & clear)
         return pa.array(np.concatenate(kept))
 
     return documents.where(identified("text"))

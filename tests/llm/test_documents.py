@@ -346,3 +346,12 @@ def test_each_row_is_identified_by_its_own_text(spark):
     rows = [(None, "they think"), (None, "123"), (None, None), (7, "nicht das"), (7, "!!"), (8, "the thing")]
     left = language.keep_identified(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
     assert {tuple(r) for r in left} == {(None, "they think"), (7, "nicht das"), (8, "the thing")}
+
+
+def test_clear_languages_stay_among_many(spark):
+    frequencies = np.full(60, -6.0)
+    frequencies[3] = -3.0
+    model = [f"l{i:02}" for i in range(60)], {" clear \n": frequencies, " common \n": np.full(60, -3.0)}
+    rows = [(1, "clear"), (2, "common"), (3, "common clear common")]
+    left = language.keep_identified(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert {r.doc_id for r in left} == {1, 3}
