@@ -16,7 +16,10 @@ from pricepanel.sources.tables import read_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in one of the languages that the labelled ones teach; texts without letters go, and unclear ones."""
+    """Documents in one of the languages that the labelled ones teach; texts without letters go, and unclear ones.
+
+    Where no document has a `lang`, nothing can be learned and all texts with letters stay.
+    """
     return language.keep_identified(docs, language.fit_languages(docs))
 
 

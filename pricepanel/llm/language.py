@@ -159,7 +159,8 @@ def keep_identified(documents: DataFrame, model: Model) -> DataFrame:
     """`documents` whose language is clear to the model, all columns as they were.
 
     It is clear when one language's score leads the second-best, however many others there are; a text
-    that tells the model nothing has no such lead. Texts without letters go. Each row is judged by its
+    that tells the model nothing has no such lead. A model of one language or none has nothing to
+    compare, so all texts with letters stay. Texts without letters go. Each row is judged by its
     own text, also where rows share a doc_id or have none.
     """
     packed = pickle.dumps(model)
@@ -170,7 +171,7 @@ def keep_identified(documents: DataFrame, model: Model) -> DataFrame:
         for part in slices(pa.RecordBatch.from_arrays([texts], ["text"])):
             sums = scorer.scores(part.column("text"))
             ranked = np.sort(sums[:, :-1], axis=1)
-            clear = ranked[:, -1] > ranked[:, -2] if len(scorer.languages) > 1 else len(scorer.languages) == 1
+            clear = ranked[:, -1] > ranked[:, -2] if len(scorer.languages) > 1 else True
             kept.append((sums[:, -1] > 0) & clear)
         return pa.array(np.concatenate(kept))
 

@@ -355,3 +355,10 @@ def test_clear_languages_stay_among_many(spark):
     rows = [(1, "clear"), (2, "common"), (3, "common clear common")]
     left = language.keep_identified(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
     assert {r.doc_id for r in left} == {1, 3}
+
+
+def test_texts_stay_when_no_language_is_labelled(spark):
+    rows = [(1, "they think", None), (2, "123", None), (3, None, None), (None, "nicht das", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = language.keep_identified(documents, language.fit_languages(documents)).collect()
+    assert {r.text for r in left} == {"they think", "nicht das"}
