@@ -31,11 +31,13 @@ def best_in_block(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
 
     Components are taken one at a time: each query that has one adds its weight times the
     component's postings to its array of scores. Postings that reach most vectors are kept dense.
+    Of vectors that share a vec_id, the best score counts.
     """
     vectors = vectors.sort_by("vec_id")
     names, asked = vectors.column("vec_id").to_numpy(), queries.column("vec_id").to_numpy()
     width = max(pa.compute.max(pa.compute.list_value_length(t.column("weights"))).as_py() or 0 for t in (vectors, queries))
     columns, wanted = np.ascontiguousarray(_matrix(vectors, width).T), _matrix(queries, width)
+    distinct, starts = np.unique(names, return_index=True)
     postings = [np.flatnonzero(column) for column in columns]
     found = []
     for begin in range(0, len(asked), TOGETHER):
@@ -47,9 +49,11 @@ def best_in_block(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
                 scores += np.multiply.outer(weights[:, component], columns[component])
             elif len(rows) and len(having):
                 scores[np.ix_(having, rows)] += np.multiply.outer(weights[having, component], columns[component, rows])
+        if len(distinct) < len(names):
+            scores = np.maximum.reduceat(scores, starts, axis=1)
         for query, score in zip(ids, scores):
-            others = names != query
-            score, other_names = score[others], names[others]
+            others = distinct != query
+            score, other_names = score[others], distinct[others]
             if len(score) > k:
                 best = np.flatnonzero(score >= np.partition(score, -k)[-k])
             else:
@@ -65,8 +69,8 @@ def top_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5, scale: i
 
     Components become floor(scale * x); the score is the inner product of these integers, as a long.
     A shorter vector's missing components are 0. Ties go to the smaller vec_id. Vectors that are
-    null or hold a null or non-finite component take no part, nor do rows without a vec_id; of rows
-    that share a vec_id, the smallest vector counts.
+    null or hold a null or non-finite component take no part, nor do rows without a vec_id. Rows
+    that share a vec_id count as one, with the best score that any of their vectors reaches.
 
     Every query meets every vector, in blocks: block pairs are scored in parallel, and only k rows a
     query and block go on. Columns: query_id, rank (from 1), vec_id, score.
@@ -75,8 +79,8 @@ def top_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5, scale: i
     vectors = stored(
         embeddings.where(F.col("vec_id").isNotNull() & F.forall("embedding", finite))
         .withColumn("weights", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")))
-        .groupBy("vec_id")
-        .agg(F.min("weights").alias("weights")),
+        .select("vec_id", "weights")
+        .distinct(),
         "topk",
     )
     queries = vectors.where(is_query)
@@ -85,7 +89,7 @@ def top_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5, scale: i
     def blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
         """`rows` in hashed blocks, one copy for each block of the other side."""
         every = F.explode(F.sequence(F.lit(0), F.lit(max(pieces[other], 1) - 1)))
-        return rows.withColumns({own: F.pmod(F.xxhash64("vec_id"), F.lit(max(pieces[own], 1))).cast("int"), other: every}).groupBy("vectors", "queries")
+        return rows.withColumns({own: F.pmod(F.xxhash64("vec_id", "weights"), F.lit(max(pieces[own], 1))).cast("int"), other: every}).groupBy("vectors", "queries")
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
@@ -97,5 +101,6 @@ def top_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5, scale: i
         .cogroup(blocks(queries, "queries", "vectors"))
         .applyInArrow(score, "query_id long, vec_id long, score long")
     )
+    scored = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
