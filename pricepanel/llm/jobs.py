@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm import exact_duplicates, language, mixing, near_duplicates, packing, sharding, token_files, tokens, topk, urls
+from pricepanel.llm import (
+    centroids,
+    collocations,
+    exact_duplicates,
+    language,
+    mixing,
+    near_duplicates,
+    packing,
+    repeated_passages,
+    sharding,
+    token_files,
+    tokens,
+    topk,
+    urls,
+)
 from pricepanel.session import scratch_path
 from pricepanel.sources.tables import read_table
 
@@ -70,3 +84,28 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
 def mark_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the one that stays of all with the same text."""
     return exact_duplicates.mark_copies(read_table(spark, root, "documents"))
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most, of those that occur 100 times or more."""
+    return collocations.mine_collocations(read_table(spark, root, "documents"), least=100, longest=5, top=2000)
+
+
+def cluster_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every vector after 5 rounds with 40 centroids; each centroid as a checksum."""
+    clusters = centroids.cluster_vectors(read_table(spark, root, "embeddings"), dimensions=64, clusters=40, rounds=5, seed=2)
+    centroid = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return clusters.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid.alias("centroid_sha256"))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document goes when strings of 400 bytes that stand elsewhere are removed, and a checksum of the rest."""
+    cleaned = repeated_passages.remove_repeated_passages(read_table(spark, root, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
+    return cleaned.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -10,13 +10,15 @@ from pricepanel.session import scratch_path
 ROW = "stored_row"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, by: str | None = None) -> DataFrame:
     """`df` written once as Parquet under the shared checkpoint folder and read back.
 
     Later steps then read only the columns they need, and a lost executor costs no recomputation.
+    With `by`, each value of that column has a folder of its own and can be read alone.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    writer = df.write.partitionBy(by) if by else df.write
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
