@@ -2,38 +2,120 @@
 
 from __future__ import annotations
 
-import functools
-import pickle
-import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.llm.near_duplicates import mixed
 from pricepanel.llm.storage import stored
 from pricepanel.llm.tokens import slices
 
 #: Character sequences tried for a word that no language knows, longest first.
 LENGTHS = (5, 4, 3, 2, 1)
 UNKNOWN = "und"
-#: Words whose scores a worker remembers, to bound its memory.
-REMEMBERED_WORDS = 500_000
-LETTERS = re.compile(r"[^\W\d_]+")
-Model = tuple[list[str], dict[str, np.ndarray]]
 
 
-def fit_languages(labelled: DataFrame, documents: int = 5000, entries: int = 10_000) -> Model:
+def sequence_keys(characters: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the `length` characters (code points) that begin at each place."""
+    keys = np.zeros(max(0, len(characters) - length + 1), dtype=np.uint64)
+    for i in range(length):
+        keys = keys * np.uint64(0xD6E8FEB86659FD93) + characters[i : i + len(keys)]
+    return mixed(keys)
+
+
+def word_keys(words: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return pd.util.hash_array(words, categorize=False)
+
+
+@dataclass(frozen=True)
+class Frequencies:
+    """Log frequencies of words, or of sequences of one length, in the languages that have them.
+
+    Entry i has the hash keys[i] (ascending) and the rows offsets[i] to offsets[i + 1] of `languages` and
+    `above`: how far its log frequency is above `missing`, the value for all other languages.
+    """
+
+    keys: np.ndarray
+    offsets: np.ndarray
+    languages: np.ndarray
+    above: np.ndarray
+    missing: float
+
+    def means(self, keys: np.ndarray, owners: np.ndarray, count: int, languages: int) -> tuple[np.ndarray, np.ndarray]:
+        """([owner, language]: mean log frequency of each owner's known keys; whether it has any), for `count` owners."""
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = self.keys[at] == keys
+        at, owners = at[known], owners[known]
+        sizes = self.offsets[at + 1] - self.offsets[at]
+        rows = np.arange(sizes.sum()) + np.repeat(self.offsets[at] - np.cumsum(sizes) + sizes, sizes)
+        cells = np.repeat(owners, sizes) * languages + self.languages[rows]
+        above = np.bincount(cells, self.above[rows], count * languages).reshape(count, languages)
+        met = np.bincount(owners, minlength=count)
+        return self.missing + above / np.maximum(met, 1)[:, None], met > 0
+
+
+@dataclass(frozen=True)
+class Model:
+    """Languages in order, and the frequencies of words (length 0) and of sequences by their length."""
+
+    languages: list[str]
+    frequencies: dict[int, Frequencies]
+
+    def score_words(self, words: np.ndarray) -> np.ndarray:
+        """[word, language]: its log frequency; for an unseen word, the mean over its longest known parts, or 0."""
+        scores, size = np.zeros((len(words), len(self.languages))), len(self.languages)
+        if not size or not len(words):
+            return scores
+        scores, known = self.frequencies[0].means(word_keys(words), np.arange(len(words)), len(words), size)
+        scores[~known] = 0
+        left = np.flatnonzero(~known)
+        for length in LENGTHS:
+            if not len(left) or length not in self.frequencies:
+                continue
+            text = f" {'  '.join(words[left])} "
+            characters = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
+            sizes = np.fromiter(map(len, words[left]), dtype=np.int64, count=len(left)) + 2
+            owners = np.repeat(np.arange(len(left)), sizes)
+            keys = sequence_keys(characters, length)
+            inside = owners[: len(keys)] == owners[length - 1 :]
+            found, known = self.frequencies[length].means(keys[inside], owners[: len(keys)][inside], len(left), size)
+            scores[left[known]] = found[known]
+            left = left[~known]
+        return scores
+
+    def score_texts(self, texts: pa.Array) -> np.ndarray:
+        """For each text, the sum of its words' scores by language and, last, the number of words."""
+        texts = pc.fill_null(texts, "")
+        for space in "\n\t\r":
+            texts = pc.replace_substring(texts, space, " ")
+        tokens = pc.split_pattern(texts, " ")
+        coded = tokens.flatten().dictionary_encode()
+        parts = pc.split_pattern(pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"\P{L}+", " "), " ")
+        owners = np.repeat(np.arange(len(parts)), np.diff(parts.offsets.to_numpy()))
+        words = parts.flatten()
+        real = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
+        words, owners = words.filter(pa.array(real)).dictionary_encode(), owners[real]
+        scores = self.score_words(words.dictionary.to_numpy(zero_copy_only=False))
+        codes, starts = coded.indices.to_numpy(), tokens.offsets.to_numpy()[:-1] - tokens.offsets[0].as_py()
+        # one language at a time, which bounds the memory
+        columns = [*(scores[:, i][words.indices.to_numpy()] for i in range(len(self.languages))), None]
+        return np.stack([np.add.reduceat(np.bincount(owners, column, len(parts))[codes], starts) for column in columns], axis=1)
+
+
+def fit_languages(labelled: DataFrame, documents: int = 2000) -> Model:
     """Log frequencies of words and character sequences per language, from `labelled` (doc_id, text, lang).
 
     About `documents` texts of each language are read, chosen by a hash of doc_id, or all where there
-    are fewer. For each language, the `entries` most frequent words and sequences of each length are
-    kept, which bounds the model. Words stand in blanks; sequences are taken with the blanks, too.
-    What a language lacks counts as half an occurrence in the largest language, the same for all, so a
-    language with few texts gains nothing from words it never showed.
-    Returns the languages in order and, by word or sequence, their log frequencies.
+    are fewer; this bounds the model. Sequences are taken with the blanks around a word. What a language
+    lacks counts as half an occurrence in the largest language, the same for all, so a language with
+    few texts gains nothing from words it never showed.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = labelled.groupBy("lang").count()
@@ -44,86 +126,41 @@ def fit_languages(labelled: DataFrame, documents: int = 5000, entries: int = 10_
         read.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
         .groupBy("lang", "word")
         .agg(F.count(F.lit(1)).alias("n"))
-        .select("lang", F.concat(F.lit(" "), "word", F.lit(" ")).alias("word"), "n")
     )
     words = stored(words, "language-words")
+    spaced = words.select("lang", F.concat(F.lit(" "), "word", F.lit(" ")).alias("word"), "n")
 
     def parts(length: int) -> DataFrame:
         begins = F.sequence(F.lit(1), F.char_length("word") - length + 1)
         part = F.explode(F.transform(begins, lambda at: F.substr("word", at, F.lit(length)))).alias("key")
-        return words.where(F.char_length("word") >= length).select("lang", F.lit(length).alias("length"), part, "n")
-
-    keys = words.select("lang", F.lit(0).alias("length"), F.col("word").alias("key"), "n")
-    for length in LENGTHS:
-        keys = keys.union(parts(length))
-    group = Window.partitionBy("lang", "length")
-    kept = (
-        keys.groupBy("lang", "length", "key")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("place", F.row_number().over(group.orderBy(F.desc("n"), "key")))
-        .where(F.col("place") <= entries)
-    )
-    rows = kept.withColumn("total", F.sum("n").over(group)).select("lang", "length", "key", "n", "total").toPandas()
-    languages = sorted(rows["lang"].unique())
-    model: dict[str, np.ndarray] = {}
-    for length, table in rows.groupby("length"):
-        missing = np.full(len(languages), np.log(0.5 / table["total"].max()))
-        frequency = np.log(table["n"] / table["total"])
-        for key, lang, value in zip(table["key"], table["lang"], frequency):
-            # whole words have a blank on both sides; sequences of the same characters are told apart
-            entry = model.setdefault(key if length else f"{key}\n", missing.copy())
-            entry[languages.index(lang)] = value
-    return languages, model
-
-
-class Scorer:
-    """Adds up the scores of a text's words; remembers those of the words it met."""
-
-    def __init__(self, model: Model):
-        self.languages, self.frequencies = model
-        self._forget()
-
-    def _forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.rows = np.zeros((1024, len(self.languages) + 1))
-
-    def word(self, word: str) -> np.ndarray | float:
-        """A word's log frequency in each language; for an unseen word, the mean over its longest known parts."""
-        word = f" {word} "
-        if (whole := self.frequencies.get(f"{word}\n")) is not None:
-            return whole
-        for length in LENGTHS:
-            known = [f for i in range(len(word) - length + 1) if (f := self.frequencies.get(word[i : i + length])) is not None]
-            if known:
-                return sum(known) / len(known)
-        return 0.0
-
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the sum of its words' scores by language and, last, the number of words."""
-        texts = pc.fill_null(texts, "")
-        for space in "\n\t\r":
-            texts = pc.replace_substring(texts, space, " ")
-        words = pc.split_pattern(texts, " ")
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.places) + len(distinct) > REMEMBERED_WORDS:
-            self._forget()
-        for text in distinct:
-            if text not in self.places:
-                place = self.places[text] = len(self.places)
-                if place == len(self.rows):
-                    self.rows = np.concatenate((self.rows, np.zeros_like(self.rows)))
-                for word in LETTERS.findall(text.lower()):
-                    self.rows[place, :-1] += self.word(word)
-                    self.rows[place, -1] += 1
-        place = np.fromiter(map(self.places.__getitem__, distinct), dtype=np.int64, count=len(distinct))
-        starts = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()
-        return np.add.reduceat(self.rows[place[coded.indices.to_numpy()]], starts, axis=0)
-
-
-@functools.lru_cache(maxsize=2)
-def _scorer(model: bytes) -> Scorer:
-    return Scorer(pickle.loads(model))
+        return spaced.where(F.char_length("word") >= length).select("lang", part, "n").groupBy("lang", "key").agg(F.sum("n").alias("n"))
+
+    languages: list[str] = []
+    frequencies = {}
+    for length in (0, *LENGTHS):
+        table = (parts(length) if length else words.withColumnRenamed("word", "key")).toArrow().combine_chunks()
+        if not length:
+            languages = sorted(table.column("lang").unique().to_pylist())
+        if table.num_rows:
+            frequencies[length] = _frequencies(table, languages, length)
+    return Model(languages, frequencies)
+
+
+def _frequencies(table: pa.Table, languages: list[str], length: int) -> Frequencies:
+    """The entries of `table` (lang, key, n), with keys of `length` characters, or words for 0."""
+    texts = table.column("key").to_numpy()
+    if length:
+        keys = sequence_keys(np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4"), length)[::length]
+    else:
+        keys = word_keys(texts)
+    language = pc.index_in(table.column("lang"), pa.array(languages)).to_numpy()
+    order = np.lexsort((language, keys))
+    keys, language, n = keys[order], language[order], table.column("n").to_numpy()[order]
+    totals = np.bincount(language, n, len(languages))
+    missing = np.log(0.5 / totals.max())
+    distinct, offsets = np.unique(keys, return_index=True)
+    above = (np.log(n / totals[language]) - missing).astype(np.float32)
+    return Frequencies(distinct, np.append(offsets, len(keys)), language.astype(np.int32), above, float(missing))
 
 
 def identify_languages(documents: DataFrame, model: Model) -> DataFrame:
@@ -134,14 +171,12 @@ def identify_languages(documents: DataFrame, model: Model) -> DataFrame:
     log odds. A text that is null or has no letter is `und` with score 0, as is every text when the
     model knows no language. Repeated rows are judged each.
     """
-    packed = pickle.dumps(model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _scorer(packed)
-        names = np.array([*scorer.languages, UNKNOWN], dtype=object)
+        names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
             for part in slices(batch):
-                sums = scorer.scores(part.column("text"))
+                sums = model.score_texts(part.column("text"))
                 words = sums[:, -1]
                 mean = sums[:, :-1] / np.maximum(words, 1)[:, None]
                 odds = np.exp(mean - mean.max(axis=1, initial=-np.inf, keepdims=True))
@@ -163,15 +198,14 @@ def keep_identified(documents: DataFrame, model: Model) -> DataFrame:
     compare, so all texts with letters stay. Texts without letters go. Each row is judged by its
     own text, also where rows share a doc_id or have none.
     """
-    packed = pickle.dumps(model)
 
     @F.arrow_udf("boolean")
     def identified(texts: pa.Array) -> pa.Array:
-        scorer, kept = _scorer(packed), [np.zeros(0, dtype=bool)]
+        kept = [np.zeros(0, dtype=bool)]
         for part in slices(pa.RecordBatch.from_arrays([texts], ["text"])):
-            sums = scorer.scores(part.column("text"))
+            sums = model.score_texts(part.column("text"))
             ranked = np.sort(sums[:, :-1], axis=1)
-            clear = ranked[:, -1] > ranked[:, -2] if len(scorer.languages) > 1 else True
+            clear = ranked[:, -1] > ranked[:, -2] if len(model.languages) > 1 else True
             kept.append((sums[:, -1] > 0) & clear)
         return pa.array(np.concatenate(kept))
 

@@ -12,8 +12,6 @@ from pricepanel.llm.storage import ROW, numbered, stored
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of one source whose copies are rounded together.
 ROUNDED_TOGETHER = 2000
-#: Sizes are told apart to one percent when rates are fitted, so a source has some thousand of them at most.
-SIZE_STEP = 1.01
 
 
 def rates(tilt: float, size: np.ndarray, most: int) -> np.ndarray:
@@ -117,8 +115,8 @@ def _copies(sized: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
     def same(name: str) -> Column:
         return F.col(f"s.{name}").eqNullSafe(F.col(f"d.{name}"))
 
-    classes = sized.where("size > 0").groupBy("source", F.floor(F.log("size") / np.log(SIZE_STEP)).alias("class"))
-    summed = classes.agg(F.sum("size").alias("words"), F.avg("size").alias("size"))
+    # documents of one size have one rate, so a source's fit takes no more rows than it has different sizes
+    summed = sized.where("size > 0").groupBy("source", "size").agg(F.sum("size").alias("words"))
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         first = rows.iloc[0]

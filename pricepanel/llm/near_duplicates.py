@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.llm.storage import stored
+from pricepanel.llm.storage import ROW, numbered, stored
 from pricepanel.llm.tokens import slices
 
 #: Words in a shingle.
@@ -278,6 +278,11 @@ def group_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
-    """`documents` with one row of each group of near-identical texts, all columns as they were."""
-    gone = group_near_duplicates(documents, percent).where("not kept").select(F.col("doc_id").alias("gone_id"))
-    return documents.join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti")
+    """`documents` with one row of each group of near-identical texts, all columns as they were: that with the smallest doc_id.
+
+    Each row is judged by its own text, also where rows share a doc_id or have none.
+    """
+    rows = numbered(documents, "near-duplicate-rows")
+    groups = group_near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), percent).select(F.col("doc_id").alias(ROW), "component_id")
+    first = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min(F.struct("doc_id", ROW)).alias("first"))
+    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(*(rows[c] for c in documents.columns))

@@ -89,7 +89,8 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         stops = [v for t, v in encode.tokenizer.get_vocab().items() if t.removesuffix("</w>") in (".", "!", "?")]
-        stops = np.array(stops, dtype=np.uint32)
+        marks = (encode.tokenizer.encode(mark, add_special_tokens=False).ids for mark in "。！？।؟")
+        stops = np.array(stops + [ids[0] for ids in marks if len(ids) == 1], dtype=np.uint32)
         sequence = TaskContext.get().partitionId() << 32
         ids = np.empty(0, dtype=np.uint32)
         sizes = np.empty(0, dtype=np.int64)  # of the documents with ids in `ids`

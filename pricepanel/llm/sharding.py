@@ -9,31 +9,57 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm.storage import stored
 
-#: Groups over 1/FINENESS of a shard's share are placed one by one, smaller ones in FINENESS bundles a shard.
-FINENESS = 1024
-#: Rows numbered together within a shard.
+#: Rows numbered together.
 BLOCK_ROWS = 10_000
 
 
-def longest_first(items: list[tuple[int, str]], shards: int) -> list[tuple[str, int]]:
-    """(name, shard) of each (size, name): by falling size, each goes to the least loaded shard so far."""
+def longest_first(groups: list[tuple[int, int]], shards: int) -> list[tuple[int, int, int, int]]:
+    """Deals groups, given as (size, number of groups of that size): by falling size, each to the least loaded shard so far.
+
+    Groups of one size are alike, so the shards' parts of them follow each other: the result is (size,
+    shard, first, end), with groups of a size numbered from 0. Turns that repeat are taken together.
+    """
     loads = [(0, shard) for shard in range(shards)]
-    placed = []
-    for size, name in sorted(items, key=lambda item: (-item[0], item[1])):
-        load, shard = loads[0]
-        heapq.heapreplace(loads, (load + size, shard))
-        placed.append((name, shard))
-    return placed
+    dealt = []
+    for size, left in sorted(groups, reverse=True):
+        taken = [0] * shards
+        while left:
+            low, shard = loads[0]
+            if left >= shards and max(loads)[0] - low <= size:  # from here on, each gets one in turn
+                turns = left // shards
+                loads = [(load + turns * size, each) for load, each in loads]
+                taken = [n + turns for n in taken]
+                left -= turns * shards
+                continue
+            second = min(loads[1:3], default=(low + left * size, 0))[0]
+            more = min(left, max(1, -((low - second) // size)))
+            heapq.heapreplace(loads, (low + more * size, shard))
+            taken[shard] += more
+            left -= more
+        first = 0
+        for shard, n in enumerate(taken):
+            if n:
+                dealt.append((size, shard, first, first + n))
+            first += n
+    return dealt
+
+
+def _numbered_within(rows: DataFrame, group: str, order: list[str], blocks: int, name: str) -> DataFrame:
+    """`rows` with the column `name`: gapless numbers from 0 within each `group`, however many of the rows it has."""
+    rows = rows.withColumn("block", F.pmod(F.xxhash64(*order), F.lit(blocks)))
+    earlier = Window.partitionBy(group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(group, "block").count().select(group, "block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy(group, "block").orderBy(*order)) - 1
+    return rows.withColumn("within", within).join(before, [group, "block"]).withColumn(name, F.col("before") + F.col("within")).drop("block", "before", "within")
 
 
 def shard_documents(documents: DataFrame, shards: int = 8) -> DataFrame:
     """The shard of every document (doc_id, text), with near equal bytes in each and equal texts together.
 
     A document's size is its text's UTF-8 bytes plus one; null counts as an empty text. Groups of
-    equal texts go, largest first, to the least loaded shard. Only groups of a stated share of the
-    data are placed one by one: at most FINENESS for each shard exist, whatever the table's size.
-    The rest is hashed into as many bundles, which are placed in the same way. A group larger than
-    a shard's share stays whole and fills its shard alone as far as possible.
+    equal texts go, largest first, to the least loaded shard. Spark's driver deals numbers of groups by
+    size, so its list grows with the different sizes only. A group larger than a shard's share stays
+    whole and fills its shard alone as far as possible.
 
     Columns: doc_id, size, text_crc32, shard, slot (gapless from 0 in each shard). Repeated rows get
     a slot each. An empty table gives none.
@@ -45,31 +71,17 @@ def shard_documents(documents: DataFrame, shards: int = 8) -> DataFrame:
         ),
         "sharding",
     )
-    bundles = shards * FINENESS
-    bundle = F.concat(F.lit("bundle "), F.pmod(F.xxhash64("content"), F.lit(bundles)).cast("string"))
-    total, count = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
-    groups = rows.groupBy("content").agg(F.sum("size").alias("size"))
-    alone = F.col("size") * bundles > total
-    items = groups.groupBy(F.when(alone, F.col("content")).otherwise(bundle).alias("item")).agg(F.sum("size").alias("size"))
-    placed = longest_first([(size, item) for item, size in items.collect()], shards)  # at most 2 * bundles
-    places = documents.sparkSession.createDataFrame(placed, "item string, shard int")
-
-    own = F.broadcast(places.withColumnsRenamed({"item": "content", "shard": "own_shard"}))
-    shared = F.broadcast(places.withColumnsRenamed({"item": "bundle", "shard": "bundle_shard"}))
-    block = F.pmod(F.xxhash64("doc_id", "content"), F.lit(1 + count // (shards * BLOCK_ROWS)))
-    dealt = (
-        rows.join(own, "content", "left")
-        .withColumn("bundle", bundle)
-        .join(shared, "bundle", "left")
-        .withColumns({"shard": F.coalesce("own_shard", "bundle_shard"), "block": block})
-    )
-    earlier = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    before = dealt.groupBy("shard", "block").count().select(
-        "shard", "block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")
+    groups = stored(rows.groupBy("content").agg(F.sum("size").alias("group_size")), "sharding-groups")
+    sizes = groups.groupBy("group_size").count().collect()  # one row for each size
+    blocks = 1 + sum(row["count"] for row in sizes) // BLOCK_ROWS
+    dealt = documents.sparkSession.createDataFrame(
+        longest_first([(row["group_size"], row["count"]) for row in sizes], shards), "group_size long, shard int, first long, end long"
     )
-    within = F.row_number().over(Window.partitionBy("shard", "block").orderBy("doc_id", "content"))
-    return (
-        dealt.withColumn("within", within)
-        .join(before, ["shard", "block"])
-        .select("doc_id", "size", "text_crc32", "shard", (F.col("before") + F.col("within") - 1).alias("slot"))
+    placed = (
+        _numbered_within(groups, "group_size", ["content"], blocks, "number")
+        .join(dealt, "group_size")
+        .where((F.col("number") >= F.col("first")) & (F.col("number") < F.col("end")))
+        .select("content", "shard")
     )
+    placed = stored(rows.join(placed, "content"), "sharded")
+    return _numbered_within(placed, "shard", ["doc_id", "content"], blocks, "slot").select("doc_id", "size", "text_crc32", "shard", "slot")

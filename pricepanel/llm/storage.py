@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.session import scratch_path
 
-ROW = "stored_row"
+ROW = "pricepanel_stored_row"
 
 
 def stored(df: DataFrame, label: str, by: str | None = None) -> DataFrame:
@@ -25,6 +25,6 @@ def stored(df: DataFrame, label: str, by: str | None = None) -> DataFrame:
 def numbered(df: DataFrame, label: str) -> DataFrame:
     """`df` stored with a number of its own on every row, `ROW`, which stays the same in all later reads.
 
-    It tells rows apart that share an id, or have none.
+    It tells rows apart that share an id, or have none. `df` must not have a column of that name.
     """
     return stored(df.withColumn(ROW, F.monotonically_increasing_id()), label)

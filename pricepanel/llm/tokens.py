@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import functools
+import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: White space other than blank and newline, and the mark put between words. RE2 notation.
+T = TypeVar("T")
+#: White space other than blank and newline, in RE2 notation.
 UNUSUAL_SPACE = (
     r"[\x00\t\x0b\x0c\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
-WORD_MARK = "\0"
+#: Kinds of bytes: white space that begins a word, letters, and the marks that end a word after a letter.
+SPACE, LETTER, MARK = 1, 2, 3
+KINDS = np.array([SPACE if chr(b) in " \n" else LETTER if chr(b).isalpha() and b < 128 else MARK if chr(b) in ".,;:!?" else 0 for b in range(256)], dtype=np.uint8)
 #: Words whose ids a worker remembers; at about 200 bytes each, this bounds the memory.
 REMEMBERED_WORDS = 1_000_000
 #: Bytes of text taken at a time.
@@ -43,9 +49,10 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
 class Encoder:
     """Encodes text columns with a tokenizer that never merges across the start of a white-space run.
 
-    So a text's ids are the ids of its words in order, each word with the white space before it.
-    Each distinct word is encoded once and remembered. Texts with unusual white space are encoded
-    whole. The strings of special tokens count as ordinary text.
+    Nor does it merge a letter with a punctuation mark after it. So a text's ids are the ids of its
+    words in order, each word with the white space before it, and of its marks. Each distinct word is
+    encoded once and remembered. Texts with unusual white space are encoded whole, as are those that
+    hold the string of a special token; that string gives the token's id, as in a plain call.
     """
 
     def __init__(self, source: str):
@@ -53,24 +60,36 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(source)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([UNUSUAL_SPACE, *(f"(?i:{token})" for token in special)])
         self.known: dict[str, bytes] = {}
+        # where the tokenizer lower-cases, words in capitals need no ids of their own
+        self.lowers = "Lowercase" in str(json.loads(source).get("normalizer"))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """(all words and marks of the texts in a row, the place of each text's first one)."""
+        texts = (pc.ascii_lower(texts) if self.lowers else texts).cast(pa.large_string())
+        offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[offsets[0] : offsets[-1]]
+        offsets = offsets - offsets[0]
+        kind = KINDS[data]
+        first = kind == SPACE
+        first[1:] = (first[1:] & ~first[:-1]) | ((kind[1:] == MARK) & (kind[:-1] == LETTER))
+        first[offsets[:-1][np.diff(offsets) > 0]] = True
+        begins = np.append(np.flatnonzero(first), len(data))
+        words = pa.LargeStringArray.from_buffers(len(begins) - 1, pa.py_buffer(begins), pa.py_buffer(data))
+        return words, np.searchsorted(begins, offsets)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row as uint32, number of ids of each text); null counts as empty."""
         texts = pc.fill_null(texts, "")
-        marked = texts
-        for space in " \n":
-            marked = pc.replace_substring(marked, space, WORD_MARK + space)
-        for space in " \n":
-            marked = pc.replace_substring(marked, space + WORD_MARK, space)
-        words = pc.split_pattern(marked, WORD_MARK)
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        words, places = self._words(texts)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # far faster than to_pylist
         if len(self.known) + len(distinct) > REMEMBERED_WORDS:
             self.known.clear()
         new = [word for word in distinct if word not in self.known]
@@ -84,13 +103,13 @@ class Encoder:
         ends = np.concatenate(([0], np.cumsum(length)))
         ids = np.frombuffer(b"".join(found), dtype="<u4")
         ids = ids[np.arange(ends[-1]) + np.repeat(begins[code] - ends[:-1], length)]
-        counts = np.diff(ends[words.offsets.to_numpy() - words.offsets[0].as_py()])
+        counts = np.diff(ends[places])
 
-        unusual = np.flatnonzero(pc.match_substring_regex(texts, UNUSUAL_SPACE).to_numpy(zero_copy_only=False))
-        if len(unusual):
+        whole = np.flatnonzero(pc.match_substring_regex(texts, self.whole).to_numpy(zero_copy_only=False))
+        if len(whole):
             parts = np.split(ids, np.cumsum(counts)[:-1])
-            for row, whole in zip(unusual, self._ids(texts.take(pa.array(unusual)).to_pylist())):
-                parts[row] = np.frombuffer(whole, dtype="<u4")
+            for row, text in zip(whole, self._ids(texts.take(pa.array(whole)).to_pylist())):
+                parts[row] = np.frombuffer(text, dtype="<u4")
                 counts[row] = len(parts[row])
             ids = np.concatenate(parts)
         return ids, counts
@@ -101,10 +120,18 @@ class Encoder:
         return np.insert(ids, np.cumsum(counts), np.uint32(end_id)), counts + 1
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
+def remembered(make: Callable[[Any], T], source: Any) -> T:
+    """`make(source)`, kept from task to task until the worker needs another such object.
+
+    What these objects know grows with the words they meet, so a worker holds one at a time.
+    """
+    return make(source)
+
+
 def encoder(source: str) -> Encoder:
-    """The worker's encoder for a tokenizer; it keeps its words from task to task."""
-    return Encoder(source)
+    """The worker's encoder for a tokenizer."""
+    return remembered(Encoder, source)
 
 
 def id_slices(ids: np.ndarray, cuts: np.ndarray) -> pa.Array:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm.storage import stored
 
-#: Vectors and queries that a task scores against each other.
-BLOCK_VECTORS, BLOCK_QUERIES = 2048, 1024
+#: Vectors and queries that a task scores against each other. Vectors are copied once for each block of queries.
+BLOCK_VECTORS, BLOCK_QUERIES = 2048, 1 << 16
 #: Queries whose score arrays are filled together.
 TOGETHER = 64
 

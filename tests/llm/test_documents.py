@@ -63,7 +63,6 @@ def library_ids(name: str, text: str | None, end_id: int) -> list[int]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
 
 
@@ -73,10 +72,10 @@ def test_ids_equal_those_of_whole_texts(name):
 
     source = tokens.tokenizer_source(name)
     plain = Tokenizer.from_str(source)
-    plain.encode_special_tokens = True
     rng = random.Random(5)
     alphabet = " \n\t\u00a0\u2003\x1c\x85.,!'sS1_\u00e9\u0301a\u4f60<|\\"
-    texts = ["".join(rng.choice(alphabet if i % 2 else " \n.,'sa1\u00e9\u0301") for _ in range(rng.randint(0, 30))) for i in range(4000)]
+    texts = ["".join(rng.choice(alphabet if i % 2 else " \n.,'sAa1;\u00e9\u0301") for _ in range(rng.randint(0, 30))) for i in range(4000)]
+    texts += ["One<|endoftext|> two. Three", "<|ENDOFTEXT|> four", "five<|startoftext|>six.<|endoftext|>"]
     ids, counts = tokens.Encoder(source).encode(pa.array([*texts, None]))
     parts = np.split(ids, np.cumsum(counts)[:-1])
     for text, part in zip(texts, parts):
@@ -168,8 +167,19 @@ def test_shards_are_even_and_keep_equal_texts_together(documents, rows, empty):
     assert sharding.shard_documents(empty).count() == 0
 
 
-def test_longest_first():
-    assert dict(sharding.longest_first([(5, "a"), (4, "b"), (3, "c"), (3, "d"), (3, "e")], 2)) == {"a": 0, "b": 1, "c": 1, "d": 0, "e": 1}
+def test_longest_first_equals_dealing_one_by_one():
+    rng = random.Random(8)
+    for shards in (1, 3, 8):
+        for _ in range(50):
+            groups = {rng.choice([1, 2, 3, 10, 50, 3000]): rng.randint(1, 60) for _ in range(rng.randint(0, 5))}
+            loads = [0] * shards
+            for size in sorted(groups, reverse=True):
+                for _ in range(groups[size]):
+                    loads[loads.index(min(loads))] += size
+            dealt = sharding.longest_first(list(groups.items()), shards)
+            numbers = collections.Counter((size, i) for size, _, first, end in dealt for i in range(first, end))
+            assert numbers == collections.Counter((size, i) for size, n in groups.items() for i in range(n))
+            assert sorted(sum(size * (end - first) for size, own, first, end in dealt if own == shard) for shard in range(shards)) == sorted(loads)
 
 
 def brute_targets(sizes: dict, most: int) -> dict:
@@ -349,9 +359,8 @@ def test_each_row_is_identified_by_its_own_text(spark):
 
 
 def test_clear_languages_stay_among_many(spark):
-    frequencies = np.full(60, -6.0)
-    frequencies[3] = -3.0
-    model = [f"l{i:02}" for i in range(60)], {" clear \n": frequencies, " common \n": np.full(60, -3.0)}
+    taught = [(i, "common common common clear" if i == 3 else "common", f"l{i:02}") for i in range(60)]
+    model = language.fit_languages(spark.createDataFrame(taught, "doc_id long, text string, lang string"))
     rows = [(1, "clear"), (2, "common"), (3, "common clear common")]
     left = language.keep_identified(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
     assert {r.doc_id for r in left} == {1, 3}
@@ -362,3 +371,19 @@ def test_texts_stay_when_no_language_is_labelled(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     left = language.keep_identified(documents, language.fit_languages(documents)).collect()
     assert {r.text for r in left} == {"they think", "nicht das"}
+
+
+def test_rows_with_one_doc_id_are_near_duplicates_by_their_own_text(spark):
+    near = words(40, 60)
+    texts = [" ".join(near), " ".join([*near[:-1], "changed"]), " ".join(words(41, 60))]
+    for ids in ([1, 2, 2], [None, None, None]):
+        documents = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+        kept = [row.text for row in near_duplicates.drop_near_duplicates(documents).collect()]
+        assert len(kept) == 2 and texts[2] in kept
+
+
+def test_numbers_are_no_letters(spark):
+    taught = spark.createDataFrame([(i, f"{w} der und", "de") for i, w in enumerate(words(42, 30))], "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([(1, "\u00bd \u00b2 3"), (2, "der")], "doc_id long, text string")
+    found = {row.doc_id: row.lang_pred for row in language.identify_languages(asked, language.fit_languages(taught)).collect()}
+    assert found == {1: "und", 2: "de"}
