@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,15 +65,16 @@ def count_phrases(codes: np.ndarray, at: np.ndarray, length: int, words: int) ->
     return [codes[first + place] for place in range(length)], first, counts
 
 
-def _scan(since: np.ndarray, step: int, longest: int):
+def _scan(packed: bytes, step: int, longest: int):
     """Counts the phrases that are active in this step: (lang, length, phrase, n, slot, opened).
 
-    `since` has, for each slot, the step from which its phrases were frequent. A longer phrase is active
+    `packed`, compressed, has for each slot the step from which its phrases were frequent. A longer phrase is active
     for SHARDS steps from the one in which both the phrase without its last word and the one without
     its first are frequent. A phrase of length 0 counts all words.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = np.frombuffer(zlib.decompress(packed), dtype=np.uint8)
         for part in (part for batch in batches for part in slices(batch)):
             for lang in part.column("lang").unique():
                 words, codes, pieces = split_words(part.column("text").filter(pc.equal(part.column("lang"), lang)))
@@ -135,7 +137,7 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5) -
         scanned = (
             corpus.where(F.col("shard") == step % SHARDS)
             .select("lang", "text")
-            .mapInArrow(_scan(since, step, longest), "lang string, length int, phrase string, n long, slot int, opened int")
+            .mapInArrow(_scan(zlib.compress(since, 1), step, longest), "lang string, length int, phrase string, n long, slot int, opened int")
         )
         rows = scanned if counted is None else counted.unionByName(scanned)
         summed = rows.groupBy("lang", "length", "phrase", "slot", "opened").agg(F.sum("n").alias("n"))
