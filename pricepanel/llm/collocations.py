@@ -17,7 +17,7 @@ from pricepanel.llm.storage import stored
 from pricepanel.llm.tokens import slices
 
 #: Parts of the corpus that are scanned in turn, over and over, until every phrase has met each once.
-SHARDS = 4
+SHARDS = 3
 #: Entries of the table that says when phrases became frequent; one byte each.
 SLOTS = 1 << 24
 NEVER = np.uint8(255)
@@ -145,7 +145,7 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5) -
         counted = stored(summed.where((F.col("n") >= least) | (F.col("length") == 0) | (F.col("opened") + SHARDS - 1 > step)), "phrase-counts")
         step += 1
         reached = counted.where((F.col("n") >= least) & F.col("length").between(1, longest - 1)).select("slot").distinct()
-        slots = np.fromiter((row["slot"] for row in reached.toLocalIterator()), dtype=np.int64)  # SLOTS at most
+        slots = reached.toArrow().column("slot").to_numpy().astype(np.int64)  # SLOTS at most
         new = slots[since[slots] == NEVER]
         if len(new):
             since[new], last = step, step
