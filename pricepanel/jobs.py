@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.operators import (
-    comovement, evidence, features as feat, learning, market, quality, seasonality, summary, volatility,
+    comovement, episodes, evidence, factors, features as feat, history, lead_lag, learning, market, quality, seasonality, summary,
+    volatility,
 )
 from pricepanel.operators.comovement import DEFAULT_BENCHMARK
 from pricepanel.plans import incremental, scheduled
@@ -90,7 +91,7 @@ def union_panels(spark: SparkSession, root: str) -> DataFrame:
     lines = tables.read_table(spark, root, "price_lines")
     files = tables.read_table(spark, root, "price_files").select("path", "feed_id")
     feeds = tables.read_table(spark, root, "feeds").select("feed_id", "quote_currency")
-    tagged = lines.join(files, "path").join(feeds, "feed_id", "left")
+    tagged = lines.join(files, "path", "left").join(feeds, "feed_id", "left")
     dollar = F.coalesce(F.col("quote_currency").isin("USD", "USDT"), F.lit(False))
     a = tagged.where(dollar).select("close", "date", "path", "line_no")
     b = tagged.where(~dollar).select("path", "line_no", "date", "close", "volume")
@@ -415,3 +416,40 @@ def volatility_regime_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def asset_category_classifier(spark: SparkSession, root: str) -> DataFrame:
     return learning.asset_category_classifier(load_features(spark, root), tables.read_table(spark, root, "assets"))
+
+
+# Past states, leads and episodes
+
+
+def features_as_known_on(spark: SparkSession, root: str) -> DataFrame:
+    return history.features_as_known_on(load_typed_lines(spark, root))
+
+
+def lead_lag_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return lead_lag.lead_lag_correlation(load_features(spark, root))
+
+
+def volatility_change_points(spark: SparkSession, root: str) -> DataFrame:
+    return episodes.volatility_change_points(load_features(spark, root))
+
+
+def calm_and_stormy_periods(spark: SparkSession, root: str) -> DataFrame:
+    return episodes.calm_and_stormy_periods(load_features(spark, root))
+
+
+def joint_crash_sets(spark: SparkSession, root: str) -> DataFrame:
+    return episodes.joint_crash_sets(load_features(spark, root))
+
+
+def seasonality_cube(spark: SparkSession, root: str) -> DataFrame:
+    return seasonality.seasonality_cube(
+        load_features(spark, root), tables.read_table(spark, root, "feeds"), tables.read_table(spark, root, "assets")
+    )
+
+
+def market_factors(spark: SparkSession, root: str) -> DataFrame:
+    return factors.market_factors(load_features(spark, root))
+
+
+def similar_price_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return episodes.similar_price_episodes(load_features(spark, root))

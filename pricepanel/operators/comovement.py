@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions import duckdb_sql as dsql
-from pricepanel.functions.stats import comoment_stats, exact_comoments, mean_2dp
+from pricepanel.functions.stats import comoment_stats, exact_comoments, exact_sum, mean_2dp
 from pricepanel.operators.features import KEY, SERIES, series_window
 from pricepanel.session import reliable_checkpoint
 
@@ -54,8 +54,9 @@ def benchmark_comovement(aligned: DataFrame) -> DataFrame:
     The product of two 2-place returns is exact in decimal, so the mean product is reproducible.
     """
     r, b = F.col("return_pct"), F.col("benchmark_return_pct")
-    prod = r.cast("decimal(38,2)") * b.cast("decimal(38,2)")
-    cross = F.round(F.try_divide(F.sum(prod).cast("double"), F.count(prod)), 4)
+    exact = F.try_multiply(r.try_cast("decimal(38,2)"), b.try_cast("decimal(38,2)"))
+    total = exact_sum(exact, r * b).cast("double")
+    cross = F.round(F.coalesce(F.try_divide(total, F.count(r * b)), F.avg(r * b)), 4)
     return (
         aligned.groupBy(*SERIES)
         .agg(

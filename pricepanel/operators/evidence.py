@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricepanel.functions.stats import exact_sum
 from pricepanel.operators.features import SERIES, series_window
 from pricepanel.operators.ordering import global_row_number
 
 
+def _total(r: Column) -> Column:
+    """Exact sum of 2-place returns; one beyond a decimal's range leaves its days without a total."""
+    return exact_sum(r.try_cast("decimal(38,2)"), r)
+
+
 def seasonality_significance(features: DataFrame) -> DataFrame:
     """How consistently each month and weekday beat the rest of its year.
 
@@ -27,7 +33,7 @@ def seasonality_significance(features: DataFrame) -> DataFrame:
     r = F.col("return_pct")
     days = features.where(r.isNotNull()).groupBy("year", "month", "day_of_week")
     # from here on there are a few hundred rows a year at most
-    sums = days.agg(F.sum(r.cast("decimal(38,2)")).alias("total"), F.count(r).alias("n"))
+    sums = days.agg(_total(r).alias("total"), F.count(r).alias("n"))
     inside = sums.select("year", "total", "n", periods).groupBy("year", "kind", "period").agg(
         F.sum("total").alias("total"), F.sum("n").alias("n")
     )
@@ -40,7 +46,7 @@ def seasonality_significance(features: DataFrame) -> DataFrame:
         (F.sum("n").over(year) - F.col("n")).alias("other_n"),
     ).where("other_n > 0")
     excess = F.col("excess")
-    mean = F.sum(excess.cast("decimal(38,4)")).cast("double") / F.count(excess)
+    mean = F.coalesce(exact_sum(excess.try_cast("decimal(38,4)"), excess).cast("double") / F.count(excess), F.avg(excess))
     error = F.stddev_samp(excess) / F.sqrt(F.count(excess))
     return (
         others.select("kind", "period", F.round(F.col("mean") - F.col("other_total") / F.col("other_n"), 4).alias("excess"))
@@ -62,7 +68,7 @@ def seasonal_strategy_backtest(features: DataFrame) -> DataFrame:
     positive close and previous close leave growth unchanged.
     """
     months = features.groupBy("year", "month").agg(
-        F.sum(F.col("return_pct").cast("decimal(38,2)")).alias("total"), F.count("return_pct").alias("n")
+        _total(F.col("return_pct")).alias("total"), F.count("return_pct").alias("n")
     )
     earlier = Window.partitionBy("month").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
     mean = F.round(F.try_divide(F.sum("total").over(earlier).cast("double"), F.sum("n").over(earlier)), 2)

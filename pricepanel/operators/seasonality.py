@@ -173,3 +173,22 @@ RETURN_HISTOGRAM_SQL = dsql.over_features(
     "ELSE floor(return_pct) END AS INTEGER) AS bucket, count(*) AS observations "
     "FROM features WHERE return_pct IS NOT NULL GROUP BY 1"
 )
+
+
+def seasonality_cube(features: DataFrame, feeds: DataFrame, assets: DataFrame) -> DataFrame:
+    """Seasonality for every combination of feed, quote currency, asset category and month, with all subtotals.
+
+    `level` names the dimensions of a row, joined by `+`, or is `all`. Dimensions outside the level are
+    NULL, as are unknown currencies and categories inside it. All levels come from one pass over the rows.
+    """
+    dimensions = ["feed_id", "quote_currency", "category", "month"]
+    categories = assets.groupBy("asset").agg(F.min("category").alias("category"))
+    tagged = (
+        features.select("feed_id", "asset", "month", "return_pct")
+        .join(feeds.select("feed_id", "quote_currency"), "feed_id", "left")
+        .join(categories, "asset", "left")
+    )
+    level = F.concat_ws("+", *(F.when(F.grouping(name) == 0, name) for name in dimensions))
+    summed = tagged.cube(*dimensions).agg(level.alias("level"), *return_profile("return_pct"))
+    named = F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level")
+    return summed.select(named, *dimensions, "mean_return_pct", "volatility_pct", "observations")

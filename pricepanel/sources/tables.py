@@ -131,7 +131,7 @@ QUARANTINE_INVALID_LINES_SQL = (
 )
 
 UNION_PANELS_SQL = """
-WITH t AS (SELECT l.*, fd.quote_currency FROM price_lines l JOIN price_files f ON l.path = f.path
+WITH t AS (SELECT l.*, fd.quote_currency FROM price_lines l LEFT JOIN price_files f ON l.path = f.path
            LEFT JOIN feeds fd ON f.feed_id = fd.feed_id)
 SELECT path, line_no, date, close, CAST(NULL AS DOUBLE) AS volume FROM t
 WHERE coalesce(quote_currency IN ('USD', 'USDT'), false)

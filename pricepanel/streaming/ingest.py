@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricepanel.functions.columns import asset_of, month_name, nan_to_null, parse_date_text
+from pricepanel.functions.stats import exact_sum
 from pricepanel.operators.features import KEY, SERIES
 from pricepanel.plans.incremental import (
     feature_store,
@@ -83,12 +84,12 @@ class StreamLayout:
 def month_partials(features: DataFrame) -> DataFrame:
     """Per (year, month): row count and exact sums of the non-NULL returns and their squares."""
     r = F.col("return_pct")
-    d = r.cast("decimal(38,2)")
+    d = r.try_cast("decimal(38,2)")
     return features.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("observations"),
         F.count(r).alias("n"),
-        F.sum(d).alias("s"),
-        F.sum(d * d).alias("ss"),
+        exact_sum(d, r).alias("s"),
+        exact_sum(F.try_multiply(d, d), r).cast("decimal(38,4)").alias("ss"),
     )
 
 
