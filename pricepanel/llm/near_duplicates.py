@@ -26,6 +26,8 @@ FINGERPRINT_BITS, FINGERPRINT_MOST = 128, 34
 #: Counters that order shingles from rare to common; 1 MB whatever the corpus.
 COUNTERS = 1 << 18
 EMPTY = np.uint64(2**64 - 1)
+#: Column for the rows' own ids.
+ID = "pricepanel_row_id"
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -278,11 +280,17 @@ def group_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
-    """`documents` with one row of each group of near-identical texts, all columns as they were: that with the smallest doc_id.
+    """`documents` with one row of each group of near-identical texts, all columns as they were.
 
-    Each row is judged by its own text, also where rows share a doc_id or have none.
+    It is the row with the smallest doc_id: the earliest text is the likeliest source of the others, and
+    groups settle soonest around it. Each row is judged by its own text. Rows that share a doc_id or have
+    none get ids of their own by hash, so which of their group stays is arbitrary.
     """
-    rows = numbered(documents, "near-duplicate-rows")
-    groups = group_near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), percent).select(F.col("doc_id").alias(ROW), "component_id")
-    first = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min(F.struct("doc_id", ROW)).alias("first"))
-    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(*(rows[c] for c in documents.columns))
+    shared = documents.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id", F.lit(True).alias("shared"))
+    rows = documents.withColumn(ID, F.col("doc_id"))
+    if not shared.isEmpty():
+        alone = F.col("doc_id").isNotNull() & F.col("shared").isNull()
+        joined = numbered(documents, "near-duplicate-rows").join(shared, "doc_id", "left")
+        rows = stored(joined.withColumn(ID, F.when(alone, F.col("doc_id")).otherwise(F.xxhash64("doc_id", ROW))), "near-duplicate-ids")
+    kept = group_near_duplicates(rows.select(F.col(ID).alias("doc_id"), "text"), percent).where("kept")
+    return rows.join(kept.select(F.col("doc_id").alias(ID)), ID, "left_semi").select(*documents.columns)
