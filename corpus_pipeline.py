@@ -8,7 +8,6 @@ documents, whatever further columns these have.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricepanel.llm import exact_duplicates, language, mixing, near_duplicates, packing, tokens
 from pricepanel.llm.storage import stored
