@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm import (
     centroids,
+    chat,
     collocations,
     exact_duplicates,
     language,
@@ -61,6 +62,20 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of all turns and of the learnt text of every conversation, read back from its formatted text."""
+    turns, learnt = chat.read_turns(), chat.learnt_text()
+    lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return chat.format_conversations(conversations).select(
+        "conv_id",
+        F.size(turns).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.char_length(learnt).cast("long").alias("loss_chars"),
+        F.sha2(learnt, 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def judge_urls(spark: SparkSession, root: str) -> DataFrame:
     """Every page's verdict under a few rules for whole domains and for sites' language folders."""
     blocked = spark.createDataFrame([("net/",), ("example.com/de/",)], "key string")
