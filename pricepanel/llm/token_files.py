@@ -84,7 +84,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
             sink.close()
             yield pa.RecordBatch.from_pydict({"file": [number], "path": [path], "tokens": [total + len(ids)]})
 
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    place = ["doc_id", F.xxhash64("text")]  # the hash spreads texts that share an id, or have none, over tasks
+    ordered = documents.select("doc_id", "text").repartitionByRange(*place).sortWithinPartitions(*place)
     files = stored(ordered.mapInArrow(write, "file long, path string, tokens long"), "token-files")
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     return files.select("file", "path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"), "tokens")
