@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.operators import (
-    comovement, episodes, evidence, factors, features as feat, history, lead_lag, learning, market, quality, seasonality, summary,
-    volatility,
+    comovement, episodes, evidence, factors, features as feat, forecast, history, lead_lag, learning, market, portfolio, quality,
+    seasonality, summary, volatility,
 )
 from pricepanel.operators.comovement import DEFAULT_BENCHMARK
 from pricepanel.plans import incremental, scheduled
@@ -268,6 +268,10 @@ def cross_currency_close(spark: SparkSession, root: str) -> DataFrame:
     return market.cross_currency_close(load_features(spark, root), tables.read_table(spark, root, "feeds"), "USD")
 
 
+def risk_balanced_portfolio_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.risk_balanced_portfolio_backtest(load_features(spark, root))
+
+
 # Summaries and rollups
 
 
@@ -418,6 +422,14 @@ def asset_category_classifier(spark: SparkSession, root: str) -> DataFrame:
     return learning.asset_category_classifier(load_features(spark, root), tables.read_table(spark, root, "assets"))
 
 
+FORECAST_FROM = dt.date(2025, 1, 1)
+
+
+def volatility_forecast_run(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Learn from all that was known before 2025, save the model (at `path`, a new folder) and forecast from then on."""
+    return forecast.volatility_forecast_run(load_features(spark, root), path or scratch_path(spark, "forecaster"), FORECAST_FROM)
+
+
 # Past states, leads and episodes
 
 

@@ -340,3 +340,27 @@ FEED_QUALITY_SCORECARD_SQL = (
     "LEFT JOIN restated r ON f.feed_id = r.feed_id LEFT JOIN gaps g ON f.feed_id = g.feed_id "
     "LEFT JOIN status st ON f.feed_id = st.feed_id"
 )
+
+
+def feed_disagreement(closes: DataFrame, feeds: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """Closes more than `threshold` percent from the median of all feeds that quote the asset in their currency that day.
+
+    Medians are over closes above 0 and need two of them; zero and negative closes always stray.
+    Rows of unknown feeds drop.
+
+    Columns: feed_id, asset, date, quote_currency, close, median_close, deviation_pct.
+    """
+    price = ["asset", "date", "quote_currency"]
+    quoted = closes.select(*KEY, "close").join(feeds.select("feed_id", "quote_currency"), "feed_id")
+    medians = (
+        quoted.where("close > 0")
+        .groupBy(*price)
+        .agg(F.median("close").alias("median_close"), F.count(F.lit(1)).alias("quotes"))
+        .where("quotes > 1")
+    )
+    deviation = (F.col("close") - F.col("median_close")) / F.col("median_close") * 100
+    return (
+        quoted.join(medians, price)
+        .select(*KEY, "quote_currency", "close", "median_close", deviation.alias("deviation_pct"))
+        .where(F.abs("deviation_pct") > threshold)
+    )

@@ -309,6 +309,30 @@ def drawdown_recovery(features: DataFrame) -> DataFrame:
     )
 
 
+def open_drawdowns(closes: DataFrame, threshold: float = 20.0) -> DataFrame:
+    """Series that have fallen at least `threshold` percent from their peak and not recovered since.
+
+    `closes` has feed_id, asset, date and close; closes of 0 or less don't count. The peak is the last
+    day at the highest close of all. A partial rebound changes nothing.
+
+    Columns: feed_id, asset, peak_date, peak_close; alert_date and alert_close, the first day the fall was that deep.
+    """
+    peak = F.max(F.struct("close", "date")).over(Window.partitionBy(*SERIES))
+    since = closes.where("close > 0").select(*KEY, "close", peak.alias("peak")).where(F.col("date") > F.col("peak.date"))
+    return (
+        since.where((F.col("peak.close") - F.col("close")) / F.col("peak.close") * 100 >= threshold)
+        .groupBy(*SERIES)
+        .agg(F.max("peak").alias("peak"), F.min(F.struct("date", "close")).alias("alert"))
+        .select(
+            *SERIES,
+            F.col("peak.date").alias("peak_date"),
+            F.col("peak.close").alias("peak_close"),
+            F.col("alert.date").alias("alert_date"),
+            F.col("alert.close").alias("alert_close"),
+        )
+    )
+
+
 def approx_return_quantiles(features: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of each series' returns (values from the data).
 

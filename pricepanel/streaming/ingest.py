@@ -41,7 +41,7 @@ from pricepanel.plans.incremental import (
     read_store_features_in,
 )
 from pricepanel.sources.manifest import status_from_counts
-from pricepanel.sources.tables import typed_lines, unlisted_lines
+from pricepanel.sources.tables import drop_incomplete, typed_lines, unlisted_lines
 from pricepanel.sources.versioned import VersionedTable
 
 BUCKETS = 16
@@ -151,10 +151,19 @@ def _listed_lines(spark: SparkSession, layout: StreamLayout, files: DataFrame, l
 
 
 def _apply_batch(
-    spark: SparkSession, layout: StreamLayout, files: DataFrame, lines: DataFrame, version: int, buckets: int
+    spark: SparkSession,
+    layout: StreamLayout,
+    files: DataFrame,
+    lines: DataFrame,
+    version: int,
+    buckets: int,
+    after_merge: Callable[[VersionedTable, DataFrame, int], None] | None,
 ) -> None:
     store = feature_store(spark, layout.features, buckets)
-    merge_lines(store, typed_lines(_listed_lines(spark, layout, files, lines, version), files), version)
+    typed = typed_lines(_listed_lines(spark, layout, files, lines, version), files)
+    merge_lines(store, typed, version)
+    if after_merge:
+        after_merge(store, drop_incomplete(typed), version)
     parts = VersionedTable(spark, layout.partials, ["year", "month"], PARTIALS_SCHEMA)
     if not parts.is_committed(version):
         months = months_of_version(store, version)
@@ -172,7 +181,12 @@ def _start(rows: DataFrame, on_batch: Callable, checkpoint: str, trigger: dict |
 
 
 def start_feature_ingest(
-    lines: DataFrame, read_files: Callable[[], DataFrame], root: str, trigger: dict | None = None, buckets: int = 1
+    lines: DataFrame,
+    read_files: Callable[[], DataFrame],
+    root: str,
+    trigger: dict | None = None,
+    buckets: int = 1,
+    after_merge: Callable[[VersionedTable, DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Keep the feature table and the monthly partial sums current from a stream of raw price lines.
 
@@ -182,6 +196,8 @@ def start_feature_ingest(
     trigger: DataStreamWriter.trigger keyword arguments, e.g. {"availableNow": True}.
     buckets: series buckets within each month; raise them with the data volume so that a batch
     rewrites small slices. Fixed once the folder exists.
+    after_merge: called with the store, the batch's valid lines and its version once these are merged, and
+    again if the batch is repeated after a stop.
     """
     spark, layout = lines.sparkSession, StreamLayout(root.rstrip("/"))
 
@@ -189,7 +205,7 @@ def start_feature_ingest(
         # the batch is read several times; version 0 is left for an initial snapshot
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _apply_batch(spark, layout, read_files(), df, batch_id + 1, buckets)
+            _apply_batch(spark, layout, read_files(), df, batch_id + 1, buckets, after_merge)
         finally:
             df.unpersist()
 
