@@ -59,6 +59,20 @@ def test_collocations_match_counting_everything(spark, monkeypatch, slots):
     assert collocations.mine_collocations(documents.where("doc_id < 0")).count() == 0
 
 
+def test_collocations_of_rare_languages_are_whole_where_phrases_share_entries(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "SLOTS", 400)
+    rng = random.Random(9)
+    rows = []
+    for lang in range(60):  # words of few texts become frequent late, when others already hold their phrases' entries
+        words = ["".join(rng.choice("abcd") for _ in range(3)) for _ in range(rng.choice([2, 3, 6]))]
+        texts = rng.choice([2, 5, 20])
+        rows += [(f"l{lang}", " ".join(rng.choice(words) for _ in range(300 // texts))) for _ in range(texts)]
+    documents = spark.createDataFrame(rows, "lang string, text string").repartition(9)
+    got = collocations.mine_collocations(documents, least=20, longest=5, top=40)
+    assert sorted(map(tuple, got.collect())) == brute_collocations(rows, least=20, longest=5, top=40)
+    assert {kind for name, kind in got.dtypes if name not in ("lang", "phrase")} == {"bigint"}
+
+
 def test_phrases_of_many_different_words_are_told_apart():
     codes = np.array([0, 1, 2, 3, 4, 0, 1, 2, 3, 4, 0, 1, 2, 3, 5])
     phrases, first, counts = collocations.count_phrases(codes, np.arange(11), 5, words=1 << 20)
