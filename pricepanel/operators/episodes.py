@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.ml.fpm import FPGrowth
@@ -131,31 +129,29 @@ def similar_price_episodes(features: DataFrame, benchmark: str = DEFAULT_BENCHMA
     Columns: feed_id, asset, first_date, last_date, distance, next_change_pct (change of the close over the
     `window` rows after the episode; NULL where there are fewer).
     """
-    closes = features.where(F.col("close") > 0)
-    # one row for each series, bounded by its days
-    series = closes.groupBy(*SERIES).agg(F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), "close"))).alias("rows"))
-    latest = series.where((F.col("asset") == benchmark) & (F.size("rows") >= window))
-    patterns = latest.select("feed_id", F.slice("rows", -window, window).alias("pattern"))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for feed, asset, rows, pattern in batch.itertuples(index=False):
-                day, close = (np.array([row[name] for row in rows]) for name in ("day", "close"))
-                wanted = np.log([row["close"] for row in pattern])
-                ends = np.searchsorted(day, pattern[0]["day"])
-                if ends < window:
-                    continue
-                courses = np.lib.stride_tricks.sliding_window_view(np.log(close[:ends]), window)
-                apart = courses - courses.mean(axis=1, keepdims=True) - (wanted - wanted.mean())
-                distance = np.sqrt((apart**2).mean(axis=1))
-                first = int(np.flatnonzero(distance <= distance.min() + 1e-9)[-1])
-                last, later = first + window - 1, first + 2 * window - 1
-                change = (close[later] - close[last]) / close[last] * 100 if later < len(close) else None
-                found.append((feed, asset, day[first], day[last], distance[first], change))
-            yield pd.DataFrame(found, columns=["feed_id", "asset", "first", "last", "distance", "next_change_pct"])
-
-    found = series.join(patterns, "feed_id").select(*SERIES, "rows", "pattern")
-    found = found.mapInPandas(search, "feed_id long, asset string, first int, last int, distance double, next_change_pct double")
+    closes = features.where(F.col("close") > 0).select(*SERIES, F.unix_date("date").alias("day"), "close")
+    newest = F.row_number().over(Window.partitionBy("feed_id").orderBy(F.desc("day")))
+    latest = closes.where(F.col("asset") == benchmark).withColumn("n", newest).where(F.col("n") <= window)
+    patterns = closes.select(*SERIES).distinct().join(latest.select("feed_id", "day", "close"), "feed_id")
+
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        found, rows = [], rows.sort_values("day")
+        own, pattern = rows[~rows["wanted"]], rows[rows["wanted"]]
+        day, close = own["day"].to_numpy(), own["close"].to_numpy()
+        ends = np.searchsorted(day, pattern["day"].min()) if len(pattern) == window else 0
+        if ends >= window:
+            wanted = np.log(pattern["close"].to_numpy())
+            courses = np.lib.stride_tricks.sliding_window_view(np.log(close[:ends]), window)
+            apart = courses - courses.mean(axis=1, keepdims=True) - (wanted - wanted.mean())
+            distance = np.sqrt((apart**2).mean(axis=1))
+            first = int(np.flatnonzero(distance <= distance.min() + 1e-9)[-1])
+            last, later = first + window - 1, first + 2 * window - 1
+            change = (close[later] - close[last]) / close[last] * 100 if later < len(close) else None
+            found.append((own["feed_id"].iloc[0], own["asset"].iloc[0], int(day[first]), int(day[last]), distance[first], change))
+        return pd.DataFrame(found, columns=["feed_id", "asset", "first", "last", "distance", "next_change_pct"])
+
+    # a call holds one series, bounded by its days, and its feed's pattern
+    rows = closes.withColumn("wanted", F.lit(False)).unionByName(patterns.withColumn("wanted", F.lit(True)))
+    found = rows.groupBy(*SERIES).applyInPandas(search, "feed_id long, asset string, first int, last int, distance double, next_change_pct double")
     dates = (F.date_from_unix_date(name).alias(f"{name}_date") for name in ("first", "last"))
     return found.select(*SERIES, *dates, "distance", "next_change_pct")

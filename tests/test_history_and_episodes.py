@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from price_rows import FILE_SCHEMA, HEADER, make_files, make_lines, ts
 from pricepanel import jobs
 from pricepanel.functions.stats import comoment_stats, exact_comoments, exact_mean, exact_stddev
-from pricepanel.operators import comovement, episodes, factors, history, lead_lag, seasonality
+from pricepanel.operators import comovement, episodes, factors, features, history, lead_lag, seasonality
 from pricepanel.operators.features import build_features, daily_returns
 from pricepanel.sources.tables import typed_lines
 
@@ -175,6 +175,21 @@ def test_similar_episodes_match_trying_every_window(spark):
     assert len(got) == 2
 
 
+def test_similar_episodes_hold_one_series_at_a_time(spark):
+    table = spark.createDataFrame([(1, "Aurelion", day(0), 1.0)], "feed_id long, asset string, date date, close double")
+    plan = episodes.similar_price_episodes(table)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroups" in plan and "collect_list" not in plan  # no batch of many series' whole histories
+
+
+def test_labels_are_added_after_rows_are_shuffled(spark):
+    table = spark.createDataFrame([(1, "A", day(0), 1.0)], "feed_id long, asset string, date date, close double")
+    lines = table.selectExpr("*", *(f"cast(null as {kind}) {c}" for kind, c in [
+        ("double", "sno"), ("string", "name"), ("string", "symbol"), ("double", "high"), ("double", "low"),
+        ("double", "open"), ("double", "volume"), ("double", "marketcap")]))
+    plan = features.add_features(lines)._jdf.queryExecution().optimizedPlan().toString()  # from the last step down to the rows
+    assert "dayofweek" in plan and plan.rindex("dayofweek") < plan.index("Window")
+
+
 @pytest.mark.parametrize("x, y", [([1e18, -1e18, 3.0, 5.0], [1.0, 2.0, 3.0, 5.0]), ([1e37, 4.0, 2.5], [-1e30, 7.0, 8.0]), ([1e16] + [1.0, 2.0] * 500, [3.0, 1.0] * 500 + [1.0])])
 def test_extreme_returns_count_like_all_others(spark, x, y):
     table = spark.createDataFrame([*zip(x, y), (None, 3.0)], "x double, y double")
