@@ -32,19 +32,25 @@ FEATURE_COLUMNS = [
     "return_pct", "range_pct",
 ]
 
+#: What a row says about its date, besides year and month.
+LABELS = ["day_of_week", "day", "day_name", "month_name"]
+
 
 def series_window() -> Window:
     """Rows of one series in date order. One window spec serves the lag and the rolling frames."""
     return Window.partitionBy(*SERIES).orderBy("date")
 
 
-def latest_line_per_day(typed: DataFrame) -> DataFrame:
+def latest_line_per_day(typed: DataFrame, whole: bool = False) -> DataFrame:
     """One whole line per (feed_id, asset, date): the largest in LINE_ORDER.
 
     The largest line begins with the largest first fields, so reports that need only the close, or
     only the close and the day's extremes, compare, read and shuffle no further fields. Keeps
-    arrived_at and line_no so later merges can apply the same preference.
+    arrived_at and line_no so later merges can apply the same preference. Where all fields are used,
+    `whole` shuffles each line once, without its first fields apart.
     """
+    if whole:
+        return typed.groupBy(*KEY).agg(F.max(F.struct(*LINE_ORDER)).alias("line")).select(*KEY, "line.*")
     closing, extremes = LINE_ORDER[:3], LINE_ORDER[:5]
     source = {c: "_line" for c in LINE_ORDER} | {c: "_extremes" for c in extremes} | {c: "_closing" for c in closing}
     return (
@@ -58,24 +64,22 @@ def latest_line_per_day(typed: DataFrame) -> DataFrame:
     )
 
 
+def with_labels(rows: DataFrame, locale: str = "pt") -> DataFrame:
+    """`rows` with the columns LABELS of their date."""
+    weekday = F.dayofweek("date")
+    labels = [weekday, F.dayofmonth("date"), day_name(weekday, locale), month_name(F.month("date"), locale)]
+    return rows.withColumns(dict(zip(LABELS, labels)))
+
+
 def add_features(winners: DataFrame, locale: str = "pt", carry: tuple[str, ...] = ()) -> DataFrame:
     """Calendar parts, labels, prev_close, return_pct and range_pct over one-row-per-day series.
 
     `carry` names extra columns of `winners` to keep after the feature columns.
     """
-    w = series_window()
-    return winners.select(
-        *KEY,
-        *LINE_FIELDS,
-        *carry,
-        F.year("date").alias("year"),
-        F.month("date").alias("month"),
-        F.dayofweek("date").alias("day_of_week"),
-        F.dayofmonth("date").alias("day"),
-        day_name(F.dayofweek("date"), locale).alias("day_name"),
-        month_name(F.month("date"), locale).alias("month_name"),
-        F.lag("close").over(w).alias("prev_close"),
-    ).select(
+    # the labels follow from the date, so they are added once each series' rows are together
+    followed = winners.select(*KEY, *LINE_FIELDS, *carry, F.lag("close").over(series_window()).alias("prev_close"))
+    dated = followed.withColumns({"year": F.year("date"), "month": F.month("date")})
+    return with_labels(dated, locale).select(
         *FEATURE_COLUMNS[:-2],
         pct_change("close", "prev_close").alias("return_pct"),
         pct_change("high", "low").alias("range_pct"),

@@ -24,7 +24,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricepanel.operators.features import FEATURE_COLUMNS, KEY, LINE_FIELDS, SERIES, add_features, latest_line_per_day
+from pricepanel.operators.features import (
+    FEATURE_COLUMNS, KEY, LABELS, LINE_ORDER, SERIES, add_features, latest_line_per_day, with_labels,
+)
 from pricepanel.operators.volatility import rolling_stddev
 from pricepanel.sources.published import FEATURE_SCHEMA
 from pricepanel.sources.tables import drop_incomplete
@@ -37,6 +39,8 @@ STORE_SCHEMA = (
 STORE_COLUMNS = [c for c in FEATURE_COLUMNS if c not in ("year", "month")] + [
     "rolling_volatility_pct", "arrived_at", "line_no", "year", "month"
 ]
+#: What a row takes from the rows before it, or from its own prices; all else is its line and its date.
+FOLLOWING = ["prev_close", "return_pct", "range_pct", "rolling_volatility_pct"]
 ROLLING_WINDOW = 30
 
 
@@ -56,25 +60,26 @@ def feature_store(spark: SparkSession, path: str, buckets: int = 1) -> Versioned
 
 
 def _columns(table: VersionedTable) -> list[str]:
-    return STORE_COLUMNS + [c for c in table.partition_cols if c not in STORE_COLUMNS]
+    """The table's columns but for LABELS, which are added when rows are written."""
+    return [c for c in STORE_COLUMNS if c not in LABELS] + [c for c in table.partition_cols if c not in STORE_COLUMNS]
 
 
-def _features_with_lineage(winners: DataFrame, table: VersionedTable) -> DataFrame:
-    """Feature rows of one-line-per-day winners, keeping arrived_at and line_no of each winner."""
-    feats = add_features(winners, carry=("arrived_at", "line_no")).withColumn(
+def _features_with_lineage(winners: DataFrame, table: VersionedTable, *carry: str) -> DataFrame:
+    """Feature rows of one-line-per-day winners, keeping arrived_at, line_no and `carry` of each winner."""
+    feats = add_features(winners, carry=("arrived_at", "line_no", *carry)).withColumn(
         "rolling_volatility_pct", rolling_stddev("return_pct", ROLLING_WINDOW)
     )
     if "bucket" in table.partition_cols:
         feats = feats.withColumn("bucket", F.pmod(F.xxhash64("feed_id", "asset"), F.lit(table.buckets)).cast("int"))
-    return feats.select(*_columns(table))
+    return feats.select(*_columns(table), *carry)
 
 
 def publish_initial(table: VersionedTable, typed: DataFrame, version: int = 0) -> None:
     """First publish: the feature table over `typed` lines, written whole as `version`."""
     if table.is_committed(version):
         return
-    winners = latest_line_per_day(drop_incomplete(typed))
-    table.replace(_features_with_lineage(winners, table), version)
+    winners = latest_line_per_day(drop_incomplete(typed), whole=True)
+    table.replace(_features_with_lineage(winners, table), version, finish=with_labels)
 
 
 def merge_lines(table: VersionedTable, typed: DataFrame, version: int) -> list[tuple]:
@@ -89,7 +94,7 @@ def merge_lines(table: VersionedTable, typed: DataFrame, version: int) -> list[t
         publish_initial(table, typed, version)
         return months_of_version(table, version)
     # The batch's winners serve the search for months and the merge: computed once.
-    batch = latest_line_per_day(drop_incomplete(typed)).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = latest_line_per_day(drop_incomplete(typed), whole=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _merge_winners(table, batch, version)
     finally:
@@ -139,17 +144,21 @@ def _merge_winners(table: VersionedTable, batch: DataFrame, version: int) -> lis
     changed = None
     try:
         old = _read_partitions(table, _partitions(needed, cols)).join(needed, [*SERIES, *cols], "left_semi")
-        lines = [*KEY, "arrived_at", "line_no", *LINE_FIELDS]
-        merged = latest_line_per_day(old.select(*lines).unionByName(batch.select(*lines)))
+        lines = [*KEY, *LINE_ORDER]
+        due = old.select(*lines, F.struct(*FOLLOWING).alias("was")).unionByName(batch.select(*lines), allowMissingColumns=True)
+        # Two lines a day at most, dealt by series once for all that follows. Of equal lines the stored one is
+        # larger, so a day without `was` has a new line.
+        best = due.repartition(*SERIES).groupBy(*KEY).agg(F.max(F.struct(*LINE_ORDER, "was")).alias("line"))
+        fresh = _features_with_lineage(best.select(*KEY, "line.*"), table, "was")
         # rows before a series' first new line stay as they are; here they only lend their closes
         starts = batch.groupBy(*SERIES).agg(F.min("date").alias("start"))
-        fresh = _features_with_lineage(merged, table).join(starts, SERIES).where(F.col("date") >= F.col("start"))
-        changed = fresh.select(*_columns(table)).exceptAll(old.select(*_columns(table)))
+        fresh = fresh.join(starts, SERIES).where(F.col("date") >= F.col("start"))
+        changed = fresh.where(~F.col("was").eqNullSafe(F.struct(*FOLLOWING))).select(*_columns(table))
         changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
         parts = _partitions(changed, cols)
         if parts:
             kept = _read_partitions(table, parts).join(changed.select(*KEY), KEY, "left_anti")
-            table.replace(kept.unionByName(changed), version, parts)
+            table.replace(kept.unionByName(changed), version, parts, finish=with_labels)
         else:
             table.commit(version, [])
         return parts

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,26 +143,34 @@ class VersionedTable:
             return self.spark.createDataFrame([], full).drop("version")
         return self.spark.read.schema(full).option("basePath", self.path).parquet(*dirs).drop("version")
 
-    def write(self, df: DataFrame, version: int) -> None:
+    def write(self, df: DataFrame, version: int, finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Write new contents for the partitions present in `df` as a fresh attempt of `version`.
 
-        Nothing becomes visible until commit(version, ...). Appends into new folders only.
+        Nothing becomes visible until commit(version, ...). Appends into new folders only. `finish` adds
+        columns that follow from others, once the rows are dealt to their partitions.
         """
         self._pending[version] = f"{version:010d}_{uuid.uuid4().hex[:16]}"
+        dealt = df.hint("rebalance", *self.partition_cols)
         (
-            df.withColumn("version", F.lit(self._pending[version]))
-            .hint("rebalance", *self.partition_cols)
+            (finish(dealt) if finish else dealt)
+            .withColumn("version", F.lit(self._pending[version]))
             .write.mode("append")
             .option("compression", "snappy")
             .partitionBy(*self.partition_cols, "version")
             .parquet(self.path)
         )
 
-    def replace(self, df: DataFrame, version: int, partitions: list[tuple] | None = None) -> None:
+    def replace(
+        self,
+        df: DataFrame,
+        version: int,
+        partitions: list[tuple] | None = None,
+        finish: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         """write + commit: after this, `df`'s partitions are the table's contents for those partitions.
 
         `partitions` must list the partition values present in `df`; None only when `df` rewrites
-        the whole table.
+        the whole table. `finish` is that of `write`.
         """
-        self.write(df, version)
+        self.write(df, version, finish)
         self.commit(version, partitions)
