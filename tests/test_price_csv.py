@@ -148,3 +148,14 @@ def test_cache_released_after_failure(spark, folder):
 
 def test_normalize_names():
     assert price_csv.normalize_names([" Market Cap", "Adj-Close", "SNo"]) == ["market_cap", "adj_close", "sno"]
+
+
+def test_lines_are_not_shuffled_by_file(spark, folder):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        lines = price_csv.read_price_csv(spark, [f"{folder}/feeds/fd1/coin_Alpha.csv"])
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+        assert lines.count() == 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
