@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -316,6 +317,17 @@ def test_sketches_estimate_similarity():
         assert np.mean(near_duplicates.sketch(a) == near_duplicates.sketch(b)) == pytest.approx(similar, abs=0.13)
 
 
+def test_sketching_needs_less_memory_than_the_texts():
+    text = " ".join(f"word{i * 7919 % 5003}" for i in range(1000))
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1500), "text": [f"{text} {i}" for i in range(1500)]})
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in near_duplicates._sketches(iter([batch]))) == 1500
+        assert tracemalloc.get_traced_memory()[1] < batch.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     documents = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
