@@ -10,7 +10,10 @@ merge_lines(batch):
    new or changed day alters no row further on, and its own row needs none further back. This
    reads the series' names alone; only the months found are read with all columns;
 3. add the batch's lines there, keep the best line per day again and recompute the features;
-4. the months holding any changed row are rewritten whole as the batch's version, then committed.
+4. the months holding any changed row are rewritten whole as the batch's version, then committed. From
+   its first new day to the last month found, a series' rows are the recomputed ones; all others are
+   copied. So one row for each series tells which is which, and the table's rows are shuffled only to
+   recompute them and to be written.
 
 Merging is idempotent (the preference is a maximum), so rerunning a batch, or rerunning after a
 stop at any point, yields the same table.
@@ -136,14 +139,31 @@ def _read_partitions(table: VersionedTable, partitions: list[tuple]) -> DataFram
     return table.read(keep=lambda key: key in wanted).select(*_columns(table))
 
 
+def _reach(needed: DataFrame, batch: DataFrame) -> DataFrame:
+    """For each series of `batch`: its first date there (`first_date`), and the first and last month `needed` names for it."""
+    number = _month_number(F.col("year"), F.col("month"))
+    months = needed.groupBy(*SERIES).agg(F.min(number).alias("first_month"), F.max(number).alias("last_month"))
+    return batch.groupBy(*SERIES).agg(F.min("date").alias("first_date")).join(months, SERIES, "left")
+
+
 def _merge_winners(table: VersionedTable, batch: DataFrame, version: int) -> list[tuple]:
     cols = table.partition_cols
-    needed = months_needed(table, batch).persist(StorageLevel.MEMORY_AND_DISK)
-    # Used twice (the list of partitions and the write); recomputing it after a lost executor gives
-    # the same rows, the inputs being fixed files.
-    changed = None
+    number = _month_number(F.col("year"), F.col("month"))
+    kept_in_memory = []
+
+    def held(rows: DataFrame) -> DataFrame:
+        # Recomputing them after a lost executor gives the same rows, the inputs being fixed files.
+        kept_in_memory.append(rows.persist(StorageLevel.MEMORY_AND_DISK))
+        return rows
+
     try:
-        old = _read_partitions(table, _partitions(needed, cols)).join(needed, [*SERIES, *cols], "left_semi")
+        needed = held(months_needed(table, batch))
+        near = _read_partitions(table, _partitions(needed, cols))
+        # One row for each series. Counted first, so that Spark knows how small it is and sends it to the
+        # table's rows, which then needn't be shuffled to find out which of them matter.
+        reach = held(_reach(needed, batch))
+        reach.count()
+        old = near.join(reach, SERIES).where(number.between(F.col("first_month"), F.col("last_month")))
         lines = [*KEY, *LINE_ORDER]
         due = old.select(*lines, F.struct(*FOLLOWING).alias("was")).unionByName(batch.select(*lines), allowMissingColumns=True)
         # Two lines a day at most, dealt by series once for all that follows. Of equal lines the stored one is
@@ -151,21 +171,23 @@ def _merge_winners(table: VersionedTable, batch: DataFrame, version: int) -> lis
         best = due.repartition(*SERIES).groupBy(*KEY).agg(F.max(F.struct(*LINE_ORDER, "was")).alias("line"))
         fresh = _features_with_lineage(best.select(*KEY, "line.*"), table, "was")
         # rows before a series' first new line stay as they are; here they only lend their closes
-        starts = batch.groupBy(*SERIES).agg(F.min("date").alias("start"))
-        fresh = fresh.join(starts, SERIES).where(F.col("date") >= F.col("start"))
-        changed = fresh.where(~F.col("was").eqNullSafe(F.struct(*FOLLOWING))).select(*_columns(table))
-        changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
-        parts = _partitions(changed, cols)
+        fresh = fresh.join(reach.select(*SERIES, "first_date"), SERIES).where(F.col("date") >= F.col("first_date"))
+        fresh = held(fresh.select(*_columns(table), (~F.col("was").eqNullSafe(F.struct(*FOLLOWING))).alias("changed")))
+        parts = _partitions(fresh.where("changed"), cols)
         if parts:
-            kept = _read_partitions(table, parts).join(changed.select(*KEY), KEY, "left_anti")
-            table.replace(kept.unionByName(changed), version, parts, finish=with_labels)
+            # `fresh` has all rows of a series from its first new day to its last month needed; the others stay
+            stored = _read_partitions(table, parts).join(reach, SERIES, "left")
+            kept = stored.where(F.col("first_date").isNull() | (F.col("date") < F.col("first_date")) | (number > F.col("last_month")))
+            rewritten = table.spark.createDataFrame(parts, ", ".join(f"{c} int" for c in cols))
+            fresh = fresh.join(F.broadcast(rewritten), cols, "left_semi")
+            columns = _columns(table)
+            table.replace(kept.select(*columns).unionByName(fresh.select(*columns)), version, parts, finish=with_labels)
         else:
             table.commit(version, [])
         return parts
     finally:
-        needed.unpersist()
-        if changed is not None:
-            changed.unpersist()
+        for rows in kept_in_memory:
+            rows.unpersist()
 
 
 def months_of_version(table: VersionedTable, version: int) -> list[tuple[int, int]]:

@@ -139,6 +139,34 @@ def test_a_late_day_reads_and_rewrites_only_months_around_it(spark, tmp_out):
     assert same_rows(table.read().select(*expected.columns), expected)
 
 
+def test_copied_rows_are_not_shuffled_to_find_the_changed_ones(spark, tmp_out, monkeypatch):
+    files = spark.createDataFrame([("f/coin_Dense.csv", 1), ("f/coin_Sparse.csv", 1)], "path string, feed_id long")
+    lines = daily_lines(spark, dt.date(2020, 1, 1), 90)
+    late = daily_lines(spark, dt.date(2020, 1, 16), 75, 2.0).withColumn("arrived_at", F.lit(CUTOFF))
+    table = incremental.feature_store(spark, f"{tmp_out}/store", buckets=2)
+    incremental.publish_initial(table, typed_lines(lines, files))
+    steps, write = [], VersionedTable.write
+
+    def watched(self, df, *args, **kwargs):
+        plans = [df._jdf.queryExecution().sparkPlan()]
+        while plans:
+            plan = plans.pop()
+            steps.append(plan.nodeName())
+            plans += [plan.children().apply(i) for i in range(plan.children().size())]
+        write(self, df, *args, **kwargs)
+
+    monkeypatch.setattr(VersionedTable, "write", watched)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")  # less than the changed rows, more than two series
+    try:
+        incremental.merge_lines(table, typed_lines(late, files), 1)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in steps and "SortMergeJoin" not in steps
+    expected = with_rolling_volatility(build_features(lines.unionByName(late), files))
+    assert same_rows(table.read().select(*expected.columns), expected)
+
+
 def test_lines_wait_until_their_file_is_listed(spark, tmp_out):
     lines = daily_lines(spark, dt.date(2020, 1, 1), 40)
     src, listed = f"{tmp_out}/source", [("f/coin_Dense.csv", 1)]
