@@ -124,6 +124,21 @@ def test_packing_places_every_id_once(spark, documents, rows, empty, monkeypatch
     assert packing.pack_documents(empty, source, end_id=2).count() == 0
 
 
+def test_encoding_holds_a_small_part_of_the_texts():
+    text = " ".join(f"word{i * 7919 % 503}" for i in range(1000))
+    batch = pa.RecordBatch.from_pydict({"text": [f"{text} {i % 50}" for i in range(1000)]})
+    encode = tokens.encoder(tokens.tokenizer_source("word_bpe_49k.json"))
+    most = 0
+    tracemalloc.start()
+    try:
+        for part in tokens.slices(batch):
+            encode.encode_documents(part.column("text"), 2)
+            most = max(most, tracemalloc.get_traced_memory()[1])
+    finally:
+        tracemalloc.stop()
+    assert most < 6 * batch.nbytes
+
+
 def test_packing_in_blocks_keeps_documents_whole(monkeypatch):
     """Blocks are an implementation detail of long partitions: the cuts of a block's last window are chosen again."""
     ids = np.arange(5000, dtype=np.uint32)
