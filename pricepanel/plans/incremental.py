@@ -12,8 +12,7 @@ merge_lines(batch):
 3. add the batch's lines there, keep the best line per day again and recompute the features;
 4. the months holding any changed row are rewritten whole as the batch's version, then committed. From
    its first new day to the last month found, a series' rows are the recomputed ones; all others are
-   copied. So one row for each series tells which is which, and the table's rows are shuffled only to
-   recompute them and to be written.
+   copied. So one row for each series tells which is which, and only recomputed rows are shuffled.
 
 Merging is idempotent (the preference is a maximum), so rerunning a batch, or rerunning after a
 stop at any point, yields the same table.
@@ -176,12 +175,12 @@ def _merge_winners(table: VersionedTable, batch: DataFrame, version: int) -> lis
         parts = _partitions(fresh.where("changed"), cols)
         if parts:
             # `fresh` has all rows of a series from its first new day to its last month needed; the others stay
-            stored = _read_partitions(table, parts).join(reach, SERIES, "left")
+            stored = _read_partitions(table, parts).join(F.broadcast(reach), SERIES, "left")
             kept = stored.where(F.col("first_date").isNull() | (F.col("date") < F.col("first_date")) | (number > F.col("last_month")))
             rewritten = table.spark.createDataFrame(parts, ", ".join(f"{c} int" for c in cols))
             fresh = fresh.join(F.broadcast(rewritten), cols, "left_semi")
             columns = _columns(table)
-            table.replace(kept.select(*columns).unionByName(fresh.select(*columns)), version, parts, finish=with_labels)
+            table.replace(fresh.select(*columns), version, parts, finish=with_labels, copied=kept.select(*columns))
         else:
             table.commit(version, [])
         return parts

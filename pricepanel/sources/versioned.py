@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+#: Partitions of more files than this, on average, get fewer when they are rewritten.
+FILES_COPIED = 8
 
 
 class VersionedTable:
@@ -143,14 +145,28 @@ class VersionedTable:
             return self.spark.createDataFrame([], full).drop("version")
         return self.spark.read.schema(full).option("basePath", self.path).parquet(*dirs).drop("version")
 
-    def write(self, df: DataFrame, version: int, finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Write new contents for the partitions present in `df` as a fresh attempt of `version`.
+    def write(
+        self,
+        df: DataFrame,
+        version: int,
+        finish: Callable[[DataFrame], DataFrame] | None = None,
+        copied: DataFrame | None = None,
+    ) -> None:
+        """Write new contents for the partitions present in `df` and `copied` as a fresh attempt of `version`.
 
         Nothing becomes visible until commit(version, ...). Appends into new folders only. `finish` adds
-        columns that follow from others, once the rows are dealt to their partitions.
+        columns that follow from others, once the rows are dealt to their partitions. `copied` has rows as
+        read from this table: they lie by partition already and are written where they are read, without a
+        shuffle, unless they come from more than FILES_COPIED files a partition, which are then joined.
         """
         self._pending[version] = f"{version:010d}_{uuid.uuid4().hex[:16]}"
+        folders = [] if copied is None else [file.rpartition("/")[0] for file in copied.inputFiles()]
+        scattered = len(folders) > FILES_COPIED * len(set(folders))
+        if scattered:
+            df = df.unionByName(copied)
         dealt = df.hint("rebalance", *self.partition_cols)
+        if copied is not None and not scattered:
+            dealt = dealt.unionByName(copied)
         (
             (finish(dealt) if finish else dealt)
             .withColumn("version", F.lit(self._pending[version]))
@@ -166,11 +182,12 @@ class VersionedTable:
         version: int,
         partitions: list[tuple] | None = None,
         finish: Callable[[DataFrame], DataFrame] | None = None,
+        copied: DataFrame | None = None,
     ) -> None:
-        """write + commit: after this, `df`'s partitions are the table's contents for those partitions.
+        """write + commit: after this, the rows written are the table's contents for their partitions.
 
-        `partitions` must list the partition values present in `df`; None only when `df` rewrites
-        the whole table. `finish` is that of `write`.
+        `partitions` must list the partition values present in them; None only when they rewrite
+        the whole table. `finish` and `copied` are those of `write`.
         """
-        self.write(df, version, finish)
+        self.write(df, version, finish, copied)
         self.commit(version, partitions)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import pytest
 
+from pricepanel.sources import versioned
 from pricepanel.sources.versioned import VersionedTable
 from pricepanel import jobs
 from pricepanel.operators.features import FEATURE_COLUMNS, build_features
@@ -148,7 +149,7 @@ def test_copied_rows_are_not_shuffled_to_find_the_changed_ones(spark, tmp_out, m
     steps, write = [], VersionedTable.write
 
     def watched(self, df, *args, **kwargs):
-        plans = [df._jdf.queryExecution().sparkPlan()]
+        plans = [rows._jdf.queryExecution().sparkPlan() for rows in (df, kwargs.get("copied")) if rows is not None]
         while plans:
             plan = plans.pop()
             steps.append(plan.nodeName())
@@ -198,3 +199,39 @@ def test_a_cut_off_marker_does_not_commit(spark, tmp_out, left):
     assert table.committed_versions() == [1] and table.read().count() == 2
     table.replace(rows.where("year = 2021").selectExpr("value + 10 AS value", "year"), 2, [(2021,)])
     assert sorted(r.value for r in table.read().collect()) == [1, 12]
+
+
+def test_copied_rows_stay_where_they_are_until_a_partition_has_many_files(spark, tmp_out, monkeypatch):
+    table = VersionedTable(spark, f"{tmp_out}/copied", ["part"], "id long")
+    row = lambda i: spark.createDataFrame([(i, i % 2)], "id long, part int")
+    monkeypatch.setattr(versioned, "FILES_COPIED", 2)
+    table.replace(row(0), 0)
+    for version in range(1, 9):
+        table.replace(row(version), version, [(0,), (1,)], copied=table.read())
+        assert sorted(tuple(r) for r in table.read().collect()) == [(i, i % 2) for i in range(version + 1)]
+        assert len(table.read().inputFiles()) <= 2 * 2 + 1
+
+
+def test_a_merge_shuffles_no_rows_that_it_copies(spark, tmp_out, monkeypatch):
+    dealt = []
+    write = VersionedTable.write
+
+    def counted(self, df, *args, **kwargs):
+        dealt.append(df.count())
+        write(self, df, *args, **kwargs)
+
+    monkeypatch.setattr(VersionedTable, "write", counted)
+    schema = (
+        "feed_id long, asset string, path string, line_no long, arrived_at timestamp, date date, sno double, name string, "
+        "symbol string, high double, low double, open double, close double, volume double, marketcap double"
+    )
+
+    def line(asset: str, day: int):
+        date = dt.date(2024, 1, day)
+        return (1, asset, f"feeds/a/coin_{asset}.csv", day, dt.datetime(2024, 2, 1), date, 1.0, asset, asset, 2.0, 1.0, 1.0, 1.0 + day, 1.0, 1.0)
+
+    table = incremental.feature_store(spark, f"{tmp_out}/merged")
+    incremental.merge_lines(table, spark.createDataFrame([line(a, d) for a in "abcdefgh" for d in range(1, 21)], schema), 1)
+    incremental.merge_lines(table, spark.createDataFrame([line("a", 21)], schema), 2)
+    assert table.read().count() == 161
+    assert dealt == [160, 1]
