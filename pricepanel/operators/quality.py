@@ -351,16 +351,17 @@ def feed_disagreement(closes: DataFrame, feeds: DataFrame, threshold: float = 5.
     Columns: feed_id, asset, date, quote_currency, close, median_close, deviation_pct.
     """
     price = ["asset", "date", "quote_currency"]
-    quoted = closes.select(*KEY, "close").join(feeds.select("feed_id", "quote_currency"), "feed_id")
-    medians = (
-        quoted.where("close > 0")
-        .groupBy(*price)
-        .agg(F.median("close").alias("median_close"), F.count(F.lit(1)).alias("quotes"))
-        .where("quotes > 1")
+    group, positive = Window.partitionBy(*price), F.when(F.col("close") > 0, F.col("close"))
+    # closes of one price are brought together once, and stay with their median
+    judged = (
+        closes.select(*KEY, "close")
+        .join(feeds.select("feed_id", "quote_currency"), "feed_id")
+        .dropna(subset=price)
+        .withColumns({"median_close": F.median(positive).over(group), "quotes": F.count(positive).over(group)})
     )
     deviation = (F.col("close") - F.col("median_close")) / F.col("median_close") * 100
     return (
-        quoted.join(medians, price)
+        judged.where("quotes > 1")
         .select(*KEY, "quote_currency", "close", "median_close", deviation.alias("deviation_pct"))
         .where(F.abs("deviation_pct") > threshold)
     )

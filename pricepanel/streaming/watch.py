@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -77,11 +78,14 @@ def start_feed_disagreement(
     """
 
     def judge(store: VersionedTable, touched: DataFrame, batch: int) -> None:
-        prices = touched.select("asset", "date").distinct()
-        months = {(str(y), str(m)) for y, m in prices.select(F.year("date"), F.month("date")).distinct().collect()}
-        rows = store.read(max_version=batch, keep=lambda key: key[:2] in months).select(*KEY, "close")
-        flagged = feed_disagreement(rows.join(prices, ["asset", "date"], "left_semi"), read_feeds(), threshold)
-        _file(prices.join(flagged, ["asset", "date"], "left"), f"{root}/feed_disagreement", batch)
+        prices = touched.select("asset", "date").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            months = {(str(y), str(m)) for y, m in prices.select(F.year("date"), F.month("date")).distinct().collect()}
+            rows = store.read(max_version=batch, keep=lambda key: key[:2] in months).select(*KEY, "close")
+            flagged = feed_disagreement(rows.join(prices, ["asset", "date"], "left_semi"), read_feeds(), threshold)
+            _file(prices.join(flagged, ["asset", "date"], "left"), f"{root}/feed_disagreement", batch)
+        finally:
+            prices.unpersist()
 
     return start_feature_ingest(lines, read_files, root, trigger, buckets, after_merge=judge)
 

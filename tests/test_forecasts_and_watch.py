@@ -15,6 +15,7 @@ from price_rows import LINE_SCHEMA, make_files, make_lines, ts
 from pricepanel import jobs
 from pricepanel.operators import forecast, portfolio, volatility
 from pricepanel.operators.features import build_features
+from pricepanel.operators.quality import feed_disagreement
 from pricepanel.streaming import ingest, watch
 
 DAY = dt.date(2025, 11, 20)
@@ -150,3 +151,15 @@ def test_feed_disagreement_is_withdrawn_when_feeds_agree(spark, watched, tmp_out
     want.sort(key=str)
     assert want and [r[:5] for r in got] == [r[:5] for r in want]
     assert all(math.isclose(a, b, rel_tol=1e-12) for x, y in zip(got, want) for a, b in zip(x[5:], y[5:]))
+
+
+def test_closes_are_shuffled_once_to_be_compared_with_their_median(spark):
+    day = dt.date(2024, 1, 2)
+    closes = [(1, 100.0), (2, 102.0), (3, 120.0), (4, 0.0), (5, 7.0), (6, 9.0), (7, 900.0)]
+    closes = spark.createDataFrame([(f, "a", day, c) for f, c in closes], "feed_id long, asset string, date date, close double")
+    # feed 5 is alone in its currency, feed 6 has none, feed 7 is unknown
+    currencies = [(1, "USD"), (2, "USD"), (3, "USD"), (4, "USD"), (5, "EUR"), (6, None)]
+    feeds = F.broadcast(spark.createDataFrame(currencies, "feed_id long, quote_currency string"))
+    found = feed_disagreement(closes, feeds)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.feed_id, r.median_close) for r in found.collect()) == [(3, 102.0), (4, 102.0)]
