@@ -142,7 +142,8 @@ class VersionedTable:
         dirs = sorted(f"{self.path}/{folder}" for key, folder in folders if keep is None or keep(key))
         full = self.schema + ", " + ", ".join(f"{c} int" for c in self.partition_cols) + ", version string"
         if not dirs:
-            return self.spark.createDataFrame([], full).drop("version")
+            # the limit tells Spark that no row can come, so nothing is shuffled to be joined with this
+            return self.spark.createDataFrame([], full).limit(0).drop("version")
         return self.spark.read.schema(full).option("basePath", self.path).parquet(*dirs).drop("version")
 
     def write(

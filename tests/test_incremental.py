@@ -235,3 +235,12 @@ def test_a_merge_shuffles_no_rows_that_it_copies(spark, tmp_out, monkeypatch):
     incremental.merge_lines(table, spark.createDataFrame([line("a", 21)], schema), 2)
     assert table.read().count() == 161
     assert dealt == [160, 1]
+
+
+def test_joining_a_table_without_rows_shuffles_nothing(spark, tmp_out):
+    waiting = VersionedTable(spark, f"{tmp_out}/waiting", ["part"], "path string")
+    lines = spark.range(5).selectExpr("cast(id AS string) AS path")
+    due = lines.unionByName(waiting.read().select("path")).join(waiting.read().select("path").distinct(), "path", "left_anti")
+    plan = due._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert due.count() == 5
