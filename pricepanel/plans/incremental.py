@@ -26,6 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricepanel.functions.columns import pct_change
 from pricepanel.operators.features import (
     FEATURE_COLUMNS, KEY, LABELS, LINE_ORDER, SERIES, add_features, latest_line_per_day, with_labels,
 )
@@ -41,8 +42,10 @@ STORE_SCHEMA = (
 STORE_COLUMNS = [c for c in FEATURE_COLUMNS if c not in ("year", "month")] + [
     "rolling_volatility_pct", "arrived_at", "line_no", "year", "month"
 ]
-#: What a row takes from the rows before it, or from its own prices; all else is its line and its date.
-FOLLOWING = ["prev_close", "return_pct", "range_pct", "rolling_volatility_pct"]
+#: What a row takes from the rows before it; all else is its line and its date, or follows from these.
+FOLLOWING = ["prev_close", "rolling_volatility_pct"]
+#: What follows from a row's other columns. It is added when rows are written, so no shuffle carries it.
+DERIVED = [*LABELS, "return_pct", "range_pct"]
 ROLLING_WINDOW = 30
 
 
@@ -62,8 +65,13 @@ def feature_store(spark: SparkSession, path: str, buckets: int = 1) -> Versioned
 
 
 def _columns(table: VersionedTable) -> list[str]:
-    """The table's columns but for LABELS, which are added when rows are written."""
-    return [c for c in STORE_COLUMNS if c not in LABELS] + [c for c in table.partition_cols if c not in STORE_COLUMNS]
+    """The table's columns but for DERIVED."""
+    return [c for c in STORE_COLUMNS if c not in DERIVED] + [c for c in table.partition_cols if c not in STORE_COLUMNS]
+
+
+def _with_derived(rows: DataFrame) -> DataFrame:
+    changes = {"return_pct": pct_change("close", "prev_close"), "range_pct": pct_change("high", "low")}
+    return with_labels(rows).withColumns(changes)
 
 
 def _features_with_lineage(winners: DataFrame, table: VersionedTable, *carry: str) -> DataFrame:
@@ -81,7 +89,7 @@ def publish_initial(table: VersionedTable, typed: DataFrame, version: int = 0) -
     if table.is_committed(version):
         return
     winners = latest_line_per_day(drop_incomplete(typed), whole=True)
-    table.replace(_features_with_lineage(winners, table), version, finish=with_labels)
+    table.replace(_features_with_lineage(winners, table), version, finish=_with_derived)
 
 
 def merge_lines(table: VersionedTable, typed: DataFrame, version: int) -> list[tuple]:
@@ -180,7 +188,7 @@ def _merge_winners(table: VersionedTable, batch: DataFrame, version: int) -> lis
             rewritten = table.spark.createDataFrame(parts, ", ".join(f"{c} int" for c in cols))
             fresh = fresh.join(F.broadcast(rewritten), cols, "left_semi")
             columns = _columns(table)
-            table.replace(fresh.select(*columns), version, parts, finish=with_labels, copied=kept.select(*columns))
+            table.replace(fresh.select(*columns), version, parts, finish=_with_derived, copied=kept.select(*columns))
         else:
             table.commit(version, [])
         return parts

@@ -244,3 +244,20 @@ def test_joining_a_table_without_rows_shuffles_nothing(spark, tmp_out):
     plan = due._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Join" not in plan
     assert due.count() == 5
+
+
+def test_shuffles_leave_out_what_follows_from_a_row(spark, tmp_out, monkeypatch):
+    dealt, write = [], VersionedTable.write
+
+    def watched(self, df, *args, **kwargs):
+        dealt.append(set(df.columns))
+        write(self, df, *args, **kwargs)
+
+    monkeypatch.setattr(VersionedTable, "write", watched)
+    files = spark.createDataFrame([("f/coin_Dense.csv", 1), ("f/coin_Sparse.csv", 1)], "path string, feed_id long")
+    first, second = daily_lines(spark, dt.date(2020, 1, 1), 20), daily_lines(spark, dt.date(2020, 1, 15), 20, 2.0)
+    table = incremental.feature_store(spark, f"{tmp_out}/store")
+    for version, lines in enumerate((first, second), start=1):
+        incremental.merge_lines(table, typed_lines(lines, files), version)
+    assert len(dealt) == 2 and not {"day_name", "return_pct", "range_pct"} & set.union(*dealt)
+    assert same_rows(incremental.read_store_features(table), build_features(first.unionByName(second), files))
